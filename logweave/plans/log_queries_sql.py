@@ -254,3 +254,10 @@ LEFT JOIN (SELECT host, max(n) AS peak_requests
 
 BURST_RULE_VS_LABELS_SQL = LOG_CTES + """
 SELECT label, host IN (SELECT host FROM bursts) AS flagged, count(*) AS hosts FROM host_labels GROUP BY 1, 2"""
+
+RESOURCE_WORD_COUNT_SQL = LOG_CTES + """
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_extract_all(lower(resource), '[a-z0-9_]+')) AS word FROM requests)
+GROUP BY 1"""
+
+TEXT_EXPORT_SQL = LOG_CTES + "SELECT CAST(visitors AS VARCHAR) AS line FROM daily_visitors"
