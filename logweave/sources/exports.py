@@ -25,6 +25,11 @@ _CSV = {
 _EMPTY = "\u0001"
 
 
+def csv_write_options() -> dict:
+    """Options of the CSV writer, for batch and streaming writes alike."""
+    return {**_CSV, "emptyValue": '""'}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write headerless CSV, replacing the folder's earlier content.
 
@@ -32,7 +37,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     whose size is bounded, such as one row per day or period.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV, emptyValue='""').csv(path)
+    out.write.mode("overwrite").options(**csv_write_options()).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
