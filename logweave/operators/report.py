@@ -6,7 +6,7 @@ periods, alerts), so the final single-row steps touch little data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_METRICS = [
@@ -69,3 +69,23 @@ def traffic_report(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def daily_request_anomalies(daily: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Days whose request count lies more than ``limit`` population deviations from the mean.
+
+    The statistics are window aggregates over the daily table, which holds
+    one row per day, so the single window partition stays small.
+    """
+    everything = Window.partitionBy()
+    stats = daily.select(
+        "day",
+        "requests",
+        F.avg("requests").over(everything).alias("_m"),
+        F.stddev_pop("requests").over(everything).alias("_s"),
+        F.count("*").over(everything).alias("_n"),
+    )
+    scored = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
+        "z", (F.col("requests") - F.col("_m")) / F.col("_s")
+    )
+    return scored.where(F.abs(F.col("z")) > limit).select("day", F.col("requests").cast("bigint"), "z")

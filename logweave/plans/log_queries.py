@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import hosts, ingest, report, servers, traffic
+from logweave.operators import approx, hosts, ingest, lateness, report, servers, traffic
 from logweave.session import use_utc
 from logweave.sources import tables
 
@@ -215,3 +215,35 @@ def labelled_host_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def burst_rule_vs_labels(spark: SparkSession, root: str) -> DataFrame:
     return hosts.burst_rule_vs_labels(tables.host_labels(spark, root), suspicious_hosts(spark, root))
+
+
+def stream_late_data(spark: SparkSession, root: str, delay_seconds: int = 0) -> DataFrame:
+    """Requests a streaming daily count with watermark delay ``delay_seconds`` may drop as late."""
+    rows = (
+        ingest.classify(_lines(spark, root))
+        .where(F.col("error").isNull())
+        .select("line_id", "server", "ts", "collected_at")
+        .dropDuplicates(["line_id"])
+    )
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lateness.late_requests(rows, delay_seconds, slices)
+
+
+def approx_unique_visitors_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_per_day(_requests(spark, root, ["host", "ts"], dedup=False))
+
+
+def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitters(_requests(spark, root, ["host"]), "host", 0.01, "requests")
+
+
+def approx_top_resources(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitters(_requests(spark, root, ["resource"]), "resource", 0.01, "requests")
+
+
+def approx_bytes_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.quantiles_per_day(_requests(spark, root, ["ts", "bytes"]))
+
+
+def daily_request_anomalies(spark: SparkSession, root: str, limit: float = 3.0) -> DataFrame:
+    return report.daily_request_anomalies(requests_per_day(spark, root), limit)

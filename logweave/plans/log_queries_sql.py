@@ -261,3 +261,12 @@ FROM (SELECT unnest(regexp_extract_all(lower(resource), '[a-z0-9_]+')) AS word F
 GROUP BY 1"""
 
 TEXT_EXPORT_SQL = LOG_CTES + "SELECT CAST(visitors AS VARCHAR) AS line FROM daily_visitors"
+
+# Days more than three population standard deviations from the mean of all days.
+DAILY_REQUEST_ANOMALIES_SQL = LOG_CTES + """,
+stats AS (
+    SELECT day, requests, avg(requests) OVER () AS m, stddev_pop(requests) OVER () AS s, count(*) OVER () AS n
+    FROM daily
+)
+SELECT day, requests, (requests - m) / s AS z FROM stats
+WHERE n >= 2 AND s > 0 AND abs(requests - m) > 3 * s"""

@@ -154,6 +154,12 @@ def stream_unique_visitors(
     return _single(spark, root, "unique_visitors", lambda rows: windows.unique_visitors(rows, delay), batches)
 
 
+def stream_approx_unique_visitors(
+    spark: SparkSession, root: str, delay: str = windows.DEFAULT_DELAY, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    return _single(spark, root, "approx_unique_visitors", lambda rows: windows.approx_unique_visitors(rows, delay), batches)
+
+
 def stream_server_errors(
     spark: SparkSession, root: str, delay: str = windows.DEFAULT_DELAY, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

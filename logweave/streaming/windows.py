@@ -66,6 +66,14 @@ def unique_visitors(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return per_day.where(F.col("visitors") > 0).select(utc_day(F.col("window.start")).alias("day"), "visitors")
 
 
+def approx_unique_visitors(rows: DataFrame, delay: str = DEFAULT_DELAY, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct hosts per day; the state per day is one HyperLogLog++ sketch."""
+    daily = _timed(rows, delay).groupBy(F.window("ts", "1 day")).agg(F.approx_count_distinct("host", rsd).alias("visitors"))
+    return daily.where(F.col("visitors") > 0).select(
+        utc_day(F.col("window.start")).alias("day"), F.col("visitors").cast("bigint").alias("visitors")
+    )
+
+
 def server_errors(rows: DataFrame, delay: str = DEFAULT_DELAY, floor: int = ERROR_FLOOR) -> DataFrame:
     counted = _timed(rows, delay).groupBy(F.window("ts", "30 days")).agg(F.count_if(F.col("status") >= floor).alias("errors"))
     return counted.where(F.col("errors") > 0).select(
