@@ -30,12 +30,13 @@ RUN = "run"
 
 def _existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a run-partitioned table; no rows before the first run."""
+    with_run = StructType(list(schema.fields)).add(RUN, "string")
     try:
-        return spark.read.schema(schema.add(RUN, "string")).parquet(path)
+        return spark.read.schema(with_run).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return spark.createDataFrame([], schema.add(RUN, "string"))
+        return spark.createDataFrame([], with_run)
 
 
 def not_yet_added(spark: SparkSession, rows: DataFrame, tables: list[tuple[str, StructType]], run_id: str) -> DataFrame:
@@ -46,7 +47,7 @@ def not_yet_added(spark: SparkSession, rows: DataFrame, tables: list[tuple[str,
     seen = None
     for path, schema in tables:
         ids = (
-            _existing(spark, path, StructType(list(schema.fields)))
+            _existing(spark, path, schema)
             .where((F.col(RUN) != run_id) & F.col("line_id").between(bounds["lo"], bounds["hi"]))
             .select("line_id")
         )

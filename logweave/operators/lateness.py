@@ -9,11 +9,14 @@ largest time seen before it, ``seen_ts``, reaches that bound.
 without a single-task global sort: the rows are range-partitioned on the
 arrival order into balanced slices, each slice computes its own running
 maximum, and a tiny table of per-slice maxima (one row per slice) supplies
-the maximum of all earlier slices.
+the maximum of all earlier slices. Slice boundaries are approximate
+quantiles of ``collected_at``, so each row's slice is a pure function of the
+row and both uses of it agree however the input is ordered.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,12 @@ ORDER = ["collected_at", "line_id"]
 
 def seen_before(rows: DataFrame, slices: int) -> DataFrame:
     """Add ``seen_ts``: the largest ``ts`` among rows that arrived strictly earlier."""
-    ranged = rows.repartitionByRange(slices, *ORDER).withColumn("_slice", F.spark_partition_id())
+    keyed = rows.withColumn("_key", F.unix_micros("collected_at").cast("double"))
+    probs = [i / slices for i in range(1, slices)]
+    bounds = sorted(set(b for b in keyed.approxQuantile("_key", probs, 0.001) if b is not None))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    sliced = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice", handleInvalid="keep").transform(keyed)
+    ranged = sliced.withColumn("_slice", F.col("_slice").cast("int")).drop("_key")
     inside = ranged.withColumn(
         "_inside",
         F.max("ts").over(Window.partitionBy("_slice").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)),
