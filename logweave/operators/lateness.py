@@ -29,10 +29,14 @@ def seen_before(rows: DataFrame, slices: int) -> DataFrame:
     """Add ``seen_ts``: the largest ``ts`` among rows that arrived strictly earlier."""
     keyed = rows.withColumn("_key", F.unix_micros("collected_at").cast("double"))
     probs = [i / slices for i in range(1, slices)]
-    bounds = sorted(set(b for b in keyed.approxQuantile("_key", probs, 0.001) if b is not None))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice", handleInvalid="keep").transform(keyed)
-    ranged = sliced.withColumn("_slice", F.col("_slice").cast("int")).drop("_key")
+    found = keyed.approxQuantile("_key", probs, 0.001) if probs else []
+    bounds = sorted(set(b for b in found if b is not None))
+    if bounds:
+        splits = [float("-inf")] + bounds + [float("inf")]
+        keyed = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice", handleInvalid="keep").transform(keyed)
+    else:
+        keyed = keyed.withColumn("_slice", F.lit(0))
+    ranged = keyed.withColumn("_slice", F.col("_slice").cast("int")).drop("_key")
     inside = ranged.withColumn(
         "_inside",
         F.max("ts").over(Window.partitionBy("_slice").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)),
