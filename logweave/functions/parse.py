@@ -127,9 +127,14 @@ def classify_lines(df: DataFrame, line: str = "line", keep: list[str] | None = N
     }
     staged = _pieces(df, F.col(line)).withColumn("error", _error())
     valid = c("error").isNull()
-    return staged.select(
+    row = F.struct(
         *keep,
         c("_p_line").alias("line"),
         *[F.when(valid, expr).alias(name) for name, expr in parsed.items()],
         "error",
     )
+    # The parse is a chain of positions, each found in the text the previous
+    # one cut. A filter on its results would be pushed below the chain and
+    # rewritten into one nested expression that repeats every earlier step;
+    # emitting the row from a generator keeps filters on the parsed columns.
+    return staged.select(F.inline(F.array(row)))

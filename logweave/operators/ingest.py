@@ -2,7 +2,9 @@
 
 Redelivered copies share a line_id and are identical, so the parse runs on
 every delivered row and the copies are removed afterwards, on the narrow
-parsed columns only (one hash aggregate on line_id, combined map-side).
+parsed columns only. Because copies are identical, removing them is a
+``distinct`` over those columns: a hash aggregate with no buffers, combined
+map-side, so copies that meet in one task never cross the network.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def classified_log(lines: DataFrame) -> DataFrame:
         *REQUEST_COLUMNS,
         F.when(c.error.isNotNull(), c.line).alias("line"),
         "error",
-    ).dropDuplicates(["line_id"])
+    ).distinct()
 
 
 def requests(lines: DataFrame, columns: list[str] | None = None, dedup: bool = True) -> DataFrame:
@@ -44,7 +46,7 @@ def requests(lines: DataFrame, columns: list[str] | None = None, dedup: bool = T
     keep = columns if "line_id" in columns or not dedup else ["line_id", *columns]
     rows = classify(lines).where(F.col("error").isNull()).select(*keep)
     if dedup:
-        rows = rows.dropDuplicates(["line_id"]).select(*columns)
+        rows = rows.distinct().select(*columns)
     return rows
 
 
@@ -60,12 +62,12 @@ def log_ingest_legacy_bytes(lines: DataFrame) -> DataFrame:
     32-bit value, so 1839 gives 183 and a one-character field gives 0.
     """
     c = classify(lines).where(F.col("error").isNull())
-    return c.select(*REQUEST_COLUMNS[:-1], F.col("legacy_bytes").alias("bytes")).dropDuplicates(["line_id"])
+    return c.select(*REQUEST_COLUMNS[:-1], F.col("legacy_bytes").alias("bytes")).distinct()
 
 
 def log_quarantine(lines: DataFrame) -> DataFrame:
     """Every corrupt line_id once, with the reason its parse failed."""
-    return classify(lines).where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS).dropDuplicates(["line_id"])
+    return classify(lines).where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
 
 
 def server_error_rows(reqs: DataFrame, floor: int = 500) -> DataFrame:

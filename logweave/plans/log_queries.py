@@ -121,7 +121,7 @@ def offset_audit(spark: SparkSession, root: str) -> DataFrame:
         ingest.classify(_lines(spark, root))
         .where(F.col("error").isNull())
         .select("line_id", "server", "offset", "ts")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return servers.offset_audit(offsets, tables.log_servers(spark, root))
 
@@ -131,7 +131,7 @@ def arrival_lag_per_server(spark: SparkSession, root: str) -> DataFrame:
         ingest.classify(_lines(spark, root))
         .where(F.col("error").isNull())
         .select("line_id", "server", "ts", "collected_at")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return servers.arrival_lag_per_server(rows)
 
@@ -223,7 +223,7 @@ def stream_late_data(spark: SparkSession, root: str, delay_seconds: int = 0) ->
         ingest.classify(_lines(spark, root))
         .where(F.col("error").isNull())
         .select("line_id", "server", "ts", "collected_at")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return lateness.late_requests(rows, delay_seconds, slices)

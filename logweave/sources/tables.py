@@ -70,7 +70,7 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
 def redelivery_dedup(lines: DataFrame) -> DataFrame:
     """Keep one row per line_id: redelivered copies are identical rows.
 
-    A hash aggregate on line_id, combined map-side first, so copies that land
-    in one input split never cross the network.
+    A hash aggregate over the whole row, combined map-side first, so copies
+    that land in one input split never cross the network.
     """
-    return lines.dropDuplicates(["line_id"])
+    return lines.distinct()
