@@ -8,11 +8,13 @@ earliest and latest times) skip that shuffle.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import approx, hosts, ingest, lateness, report, servers, traffic
-from logweave.session import use_utc
+from logweave.session import fresh_dir, use_utc
 from logweave.sources import tables
 
 
@@ -82,8 +84,16 @@ def corrupt_line_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_report_of(lines: DataFrame) -> DataFrame:
-    """The summary report over any table of delivered lines (line_id, server, line)."""
-    c = ingest.classified_log(lines)
+    """The summary report over any table of delivered lines (line_id, server, line).
+
+    The five parts need different columns, so their plans would not share
+    one parse. The lines are parsed once into a narrow classified table in
+    the shared folder and every part reads that table.
+    """
+    spark = lines.sparkSession
+    path = os.path.join(fresh_dir(spark, "traffic_report"), "classified")
+    ingest.classified_log(lines).write.parquet(path)
+    c = spark.read.parquet(path)
     valid = c.where(F.col("error").isNull())
     return report.traffic_report(
         traffic.requests_per_day(valid),
