@@ -1,7 +1,7 @@
 """The lenient Common Log Format parser, as Spark column expressions.
 
 The parser does not match the whole line against a strict pattern. It looks
-for delimiters, exactly like the original job did:
+for delimiters:
 
 * host is the text before the first space;
 * the time is the text between the first ``[`` and the first ``]``;

@@ -56,10 +56,10 @@ def log_ingest(lines: DataFrame) -> DataFrame:
 
 
 def log_ingest_legacy_bytes(lines: DataFrame) -> DataFrame:
-    """As log_ingest, but bytes read the way the original job read them.
+    """As log_ingest, but with legacy byte counts.
 
-    That reader dropped the last character of the byte field and needed a
-    32-bit value, so 1839 gives 183 and a one-character field gives 0.
+    The legacy reading drops the last character of the byte field and needs
+    a 32-bit value, so 1839 gives 183 and a one-character field gives 0.
     """
     c = classify(lines).where(F.col("error").isNull())
     return c.select(*REQUEST_COLUMNS[:-1], F.col("legacy_bytes").alias("bytes")).distinct()

@@ -1,7 +1,7 @@
 """Streaming ingest: dedupe delivered lines, parse them and write one classified output.
 
 Redelivered copies of a line carry the same ``line_id`` and ``collected_at``
-as the original. The stream keeps a watermark on ``collected_at`` and drops
+as the first delivery. The stream keeps a watermark on ``collected_at`` and drops
 duplicates on ``(line_id, collected_at)``, so the set of remembered ids only
 holds lines whose arrival time the stream has not moved past.
 
