@@ -125,16 +125,16 @@ def classify_lines(df: DataFrame, line: str = "line", keep: list[str] | None = N
         "legacy_bytes": F.when(has_tail, _integer_or_zero(legacy_text, "int")).otherwise(F.lit(0)),
         "offset": F.substring(c("_p_time"), -5, 5),
     }
-    staged = _pieces(df, F.col(line)).withColumn("error", _error())
+    # The parse is a chain of positions, each found in the text the previous
+    # one cut. A filter on ``error`` would be pushed below the chain and
+    # rewritten into one nested expression that repeats every earlier step;
+    # emitting ``error`` from a generator keeps such filters above it. The
+    # parsed columns stay plain projections, so unused ones are pruned.
+    staged = _pieces(df, F.col(line)).select("*", F.inline(F.array(F.struct(_error().alias("error")))))
     valid = c("error").isNull()
-    row = F.struct(
+    return staged.select(
         *keep,
         c("_p_line").alias("line"),
         *[F.when(valid, expr).alias(name) for name, expr in parsed.items()],
         "error",
     )
-    # The parse is a chain of positions, each found in the text the previous
-    # one cut. A filter on its results would be pushed below the chain and
-    # rewritten into one nested expression that repeats every earlier step;
-    # emitting the row from a generator keeps filters on the parsed columns.
-    return staged.select(F.inline(F.array(row)))
