@@ -64,3 +64,16 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, small):
 def test_running_word_count_equals_batch(spark, small):
     got = stream_queries.stream_word_count(spark, small, BATCHES)
     assert_same_rows(got, wsql.WORD_COUNT_SQL, small)
+
+
+def test_state_partitions_follow_input_size_and_are_restored(spark, small):
+    from logweave.session import state_partitions_for
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    table = os.path.join(small, "access_log.parquet")
+    with state_partitions_for(spark, table, bytes_per_partition=1 << 40) as n:
+        assert n == 1 and spark.conf.get(key) == "1"
+    with state_partitions_for(spark, table, bytes_per_partition=1) as n:
+        assert n == int(before)
+    assert spark.conf.get(key) == before
