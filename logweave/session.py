@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -26,12 +26,12 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
-        return found.removeprefix("file:")
+        return found
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="logweave-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().removeprefix("file:")
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -39,6 +39,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back.
+
+    The copy cuts the lineage, survives lost executors, and gives the planner
+    its real size. The folder stays until the owner of the shared folder
+    removes it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """Total size in bytes of the files under ``folder``, from the file system's summary."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
