@@ -106,7 +106,7 @@ class PrefixCounter:
     def fit(self, pieces: list[str], running: list[int], budget: int) -> int:
         """Characters of the longest prefix within the budget that ends in or before the piece that exceeds it.
 
-        The white space in front of that piece is looked at together with it,
+        No special token is cut. White space in front of that piece is looked at with it,
         because a cut changes how the two are split.
         """
         over = next((i for i, n in enumerate(running) if n > budget), None)
