@@ -23,6 +23,7 @@ from logweave.session import stored
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 4096
 PAIR_SLICE = 1 << 16
+STRIPE = 1 << 20
 
 
 def usable(vector: Column) -> Column:
@@ -95,6 +96,9 @@ def nearest(
     null, zero or hold a null or non-finite component take no part, and
     vectors of different width never meet. Repeated rows of an id count once,
     by their first vector in order. Fewer than k candidates are all returned.
+
+    Candidate blocks are dealt over stripes, and each stripe gets every query
+    block, so the tiles spread over all tasks.
     """
     known = vectors.where(usable(F.col(vector_column)) & F.col(id_column).isNotNull())
     single = known.groupBy(F.col(id_column).alias("id")).agg(F.min(F.col(vector_column)).alias("v"))
@@ -112,7 +116,10 @@ def nearest(
                 ]
                 yield pd.DataFrame(nearest_in_tile(*tile, k), columns=["query_id", "vec_id", "score"])
 
-    tiles = held.join(asked, "width").select("q_ids", "q_data", "c_ids", "c_data", "width")
+    stripes = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // STRIPE))
+    held = held.withColumn("stripe", F.pmod(F.xxhash64("c_ids"), F.lit(stripes)))
+    everywhere = asked.withColumn("stripe", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1).cast("long"))))
+    tiles = held.join(everywhere, ["stripe", "width"]).select("q_ids", "q_data", "c_ids", "c_data", "width")
     found = tiles.mapInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
