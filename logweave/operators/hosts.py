@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import SECONDS_PER_DAY, utc_day, utc_second
 from logweave.operators.ranking import top_k
-from logweave.operators.traffic import ERROR_FLOOR
+from logweave.operators.traffic import BURST_THRESHOLD, ERROR_FLOOR
 
 
 def host_daily_activity(reqs: DataFrame, floor: int = ERROR_FLOOR) -> DataFrame:
@@ -55,22 +55,19 @@ def top_resources(reqs: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, "requests", "resource", k).select("rank", "resource", "requests", "visitors")
 
 
-def labelled_host_traffic(labels: DataFrame, reqs: DataFrame, bursts: DataFrame) -> DataFrame:
+def labelled_host_traffic(labels: DataFrame, reqs: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
     """Each label row next to its host's requests, active days, alerts and peak second count.
 
-    Per-host figures are aggregated before the join, so the join moves one
-    row per host on each side.
+    All figures come from the counts per host and second, and the join moves
+    one row per host on each side.
     """
-    per_day = reqs.groupBy("host", utc_day("ts").alias("day")).agg(F.count("*").alias("n"))
-    per_host = per_day.groupBy("host").agg(F.sum("n").alias("requests"), F.count("*").alias("active_days"))
-    peaks = host_seconds(reqs).groupBy("host").agg(F.max("n").alias("peak_requests"))
-    alerts = bursts.groupBy("host").agg(F.count("*").alias("alerts"))
-    out = (
-        labels.select("host", "label")
-        .join(per_host, "host", "left")
-        .join(alerts, "host", "left")
-        .join(peaks, "host", "left")
+    per_host = host_seconds(reqs).groupBy("host").agg(
+        F.sum("n").alias("requests"),
+        F.count_distinct(utc_day("second")).alias("active_days"),
+        F.count_if(F.col("n") >= threshold).alias("alerts"),
+        F.max("n").alias("peak_requests"),
     )
+    out = labels.select("host", "label").join(per_host, "host", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "host",
@@ -94,8 +91,8 @@ def burst_episodes(bursts: DataFrame) -> DataFrame:
 
     Runs are found inside (host, UTC day) groups, which bound every window
     partition to one day of one host, so a host that alerts all the time
-    cannot pile its alerts into one task. Runs that touch midnight are then
-    joined across days; only those few boundary runs are ordered per host.
+    cannot pile its alerts into one task. The runs, far fewer, are then
+    joined across midnight in one order per host.
     """
     secs = bursts.select("host", F.unix_seconds("window_start").alias("s"), "requests").withColumn(
         "d", F.floor(F.col("s") / SECONDS_PER_DAY)
@@ -111,14 +108,9 @@ def burst_episodes(bursts: DataFrame) -> DataFrame:
             F.sum("requests").alias("requests"),
         )
     )
-    day_first = F.col("d") * SECONDS_PER_DAY
-    day_last = day_first + SECONDS_PER_DAY - 1
-    touches = (F.col("first") == day_first) | (F.col("last") == day_last)
-    inner = runs.where(~touches).select("host", "first", "last", "seconds", "requests")
-    edge = runs.where(touches)
     by_host = Window.partitionBy("host").orderBy("first")
     chained = (
-        edge.withColumn("prev_last", F.lag("last").over(by_host))
+        runs.withColumn("prev_last", F.lag("last").over(by_host))
         .withColumn("starts", F.coalesce(F.col("prev_last") != F.col("first") - 1, F.lit(True)).cast("int"))
         .withColumn("episode", F.sum("starts").over(by_host.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("host", "episode")
@@ -130,8 +122,7 @@ def burst_episodes(bursts: DataFrame) -> DataFrame:
         )
         .drop("episode")
     )
-    merged = inner.unionByName(chained)
-    return merged.select(
+    return chained.select(
         "host",
         F.timestamp_seconds("first").alias("start"),
         F.timestamp_seconds(F.col("last") + 1).alias("end"),

@@ -39,9 +39,13 @@ def _existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], with_run)
 
 
-def not_yet_added(spark: SparkSession, rows: DataFrame, tables: list[tuple[str, StructType]], run_id: str) -> DataFrame:
-    """``rows`` minus the line_ids that another run already wrote to any of ``tables``."""
-    bounds = rows.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
+def not_yet_added(spark: SparkSession, rows: DataFrame, lines: DataFrame, tables: list[tuple[str, StructType]], run_id: str) -> DataFrame:
+    """``rows`` minus the line_ids that another run already wrote to any of ``tables``.
+
+    ``lines`` are the raw lines that ``rows`` were parsed from; they give the
+    range of ids without another parse.
+    """
+    bounds = lines.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
     if bounds["lo"] is None:
         return rows
     seen = None
@@ -73,7 +77,7 @@ def merge_request_tables(
     classified = ingest.classified_log(lines)
     req_schema = classified.select(*ingest.REQUEST_COLUMNS).schema
     q_schema = classified.select(*ingest.QUARANTINE_COLUMNS).schema
-    fresh = not_yet_added(spark, classified, [(requests_path, req_schema), (quarantine_path, q_schema)], run_id)
+    fresh = not_yet_added(spark, classified, lines, [(requests_path, req_schema), (quarantine_path, q_schema)], run_id)
     fresh = fresh.checkpoint(eager=True)
     write_run(fresh.where(F.col("error").isNull()).select(*ingest.REQUEST_COLUMNS), requests_path, run_id)
     write_run(fresh.where(F.col("error").isNotNull()).select(*ingest.QUARANTINE_COLUMNS), quarantine_path, run_id)
@@ -91,7 +95,7 @@ def merge_daily_counts(spark: SparkSession, lines: DataFrame, ledger_path: str,
     on a rerun, so a rerun changes nothing.
     """
     reqs = ingest.requests(lines, ["line_id", "ts"]).select("line_id", utc_day("ts").alias("day"))
-    fresh = not_yet_added(spark, reqs, [(ledger_path, reqs.schema)], run_id).checkpoint(eager=True)
+    fresh = not_yet_added(spark, reqs, lines, [(ledger_path, reqs.schema)], run_id).checkpoint(eager=True)
     write_run(fresh, ledger_path, run_id)
     write_run(fresh.groupBy("day").agg(F.count("*").alias("requests")), deltas_path, run_id)
 

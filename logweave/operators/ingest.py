@@ -24,14 +24,15 @@ def classify(lines: DataFrame) -> DataFrame:
     return classify_lines(lines.select("line_id", "server", "collected_at", "line"))
 
 
-def classified_log(lines: DataFrame) -> DataFrame:
-    """One row per line_id: valid lines carry parsed columns, corrupt ones line and error."""
+def classified_rows(lines: DataFrame) -> DataFrame:
+    """Every row of ``lines``: valid ones carry parsed columns, corrupt ones line and error."""
     c = classify(lines)
-    return c.select(
-        *REQUEST_COLUMNS,
-        F.when(c.error.isNotNull(), c.line).alias("line"),
-        "error",
-    ).distinct()
+    return c.select(*REQUEST_COLUMNS, F.when(c.error.isNotNull(), c.line).alias("line"), "error")
+
+
+def classified_log(lines: DataFrame) -> DataFrame:
+    """As ``classified_rows``, but one row per line_id."""
+    return classified_rows(lines).distinct()
 
 
 def requests(lines: DataFrame, columns: list[str] | None = None, dedup: bool = True) -> DataFrame:

@@ -5,60 +5,39 @@ A request is late when some request that arrived strictly before it (in
 the late request's UTC day plus the watermark delay. Equivalently, when the
 largest time seen before it, ``seen_ts``, reaches that bound.
 
-``seen_ts`` is an exclusive running maximum in arrival order, computed
-without a single-task global sort: the rows are range-partitioned on the
-arrival order into balanced slices, each slice computes its own running
-maximum, and a tiny table of per-slice maxima (one row per slice) supplies
-the maximum of all earlier slices. Slice boundaries are approximate
-quantiles of ``collected_at``, so each row's slice is a pure function of the
-row and both uses of it agree however the input is ordered.
+``seen_ts`` is an exclusive running maximum in arrival order. It is built in
+three steps, so no task sorts the whole log: the largest time of each arrival
+second, a running maximum over the seconds of a day and over the days, and the
+order of the rows inside one second.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import SECONDS_PER_DAY, day_start, utc_day
 
-ORDER = ["collected_at", "line_id"]
 
-
-def seen_before(rows: DataFrame, slices: int) -> DataFrame:
+def seen_before(rows: DataFrame) -> DataFrame:
     """Add ``seen_ts``: the largest ``ts`` among rows that arrived strictly earlier."""
-    keyed = rows.withColumn("_key", F.unix_micros("collected_at").cast("double"))
-    probs = [i / slices for i in range(1, slices)]
-    found = keyed.approxQuantile("_key", probs, 0.001) if probs else []
-    bounds = sorted(set(b for b in found if b is not None))
-    if bounds:
-        splits = [float("-inf")] + bounds + [float("inf")]
-        keyed = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice", handleInvalid="keep").transform(keyed)
-    else:
-        keyed = keyed.withColumn("_slice", F.lit(0))
-    ranged = keyed.withColumn("_slice", F.col("_slice").cast("int")).drop("_key")
-    inside = ranged.withColumn(
-        "_inside",
-        F.max("ts").over(Window.partitionBy("_slice").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    slice_max = ranged.groupBy("_slice").agg(F.max("ts").alias("_slice_max"))
-    earlier = slice_max.select(
-        "_slice",
-        F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-    )
-    joined = inside.join(F.broadcast(earlier), "_slice")
-    return joined.withColumn("seen_ts", F.greatest("_inside", "_earlier")).drop("_slice", "_inside", "_earlier")
-
-
-def late_requests(reqs: DataFrame, delay_seconds: int = 0, slices: int = 64) -> DataFrame:
-    """Requests whose UTC day plus ``delay_seconds`` had been passed by an earlier arrival.
-
-    ``slices`` (the number of range slices, which bounds the broadcast
-    table) should grow with the data so that each slice fits one task.
-    """
-    rows = reqs.select("line_id", "server", "ts", "collected_at")
-    seen = seen_before(rows, slices)
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    keyed = rows.withColumn("_second", F.unix_seconds("collected_at"))
+    seconds = keyed.groupBy("_second").agg(F.max("ts").alias("_top")).withColumn("_day", F.floor(F.col("_second") / SECONDS_PER_DAY))
+    days = seconds.groupBy("_day").agg(F.max("_top").alias("_day_top"))
+    before_day = days.select("_day", F.max("_day_top").over(earlier(Window.orderBy("_day"))).alias("_before_day"))
+    in_day = F.max("_top").over(earlier(Window.partitionBy("_day").orderBy("_second")))
+    known = seconds.withColumn("_in_day", in_day).join(before_day, "_day")
+    before = known.select("_second", F.greatest("_in_day", "_before_day").alias("_before"))
+    inside = F.max("ts").over(earlier(Window.partitionBy("_second").orderBy("collected_at", "line_id")))
+    joined = keyed.withColumn("_inside", inside).join(before, "_second")
+    return joined.select(*rows.columns, F.greatest("_inside", "_before").alias("seen_ts"))
+
+
+def late_requests(reqs: DataFrame, delay_seconds: int = 0) -> DataFrame:
+    """Requests whose UTC day plus ``delay_seconds`` had been passed by an earlier arrival."""
+    seen = seen_before(reqs.select("line_id", "server", "ts", "collected_at"))
     closes = F.timestamp_seconds(
         F.unix_seconds(day_start(utc_day("ts"))) + F.lit(SECONDS_PER_DAY + delay_seconds)
     )
-    return seen.where(F.col("seen_ts") >= closes).select("line_id", "server", "ts", "collected_at", "seen_ts")
+    return seen.where(F.col("seen_ts") >= closes)

@@ -87,10 +87,16 @@ def bot_scores(model, features: DataFrame) -> DataFrame:
     return scored.select("host", vector_to_array("probability")[1].alias("score"))
 
 
-def host_clusters(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50, tol: float = 1e-6) -> DataFrame:
-    """K-means over the standardized host features, run until centres move less than ``tol``."""
+def host_clusters(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000, tol: float = 1e-6) -> DataFrame:
+    """K-means over the standardized host features, run until centres move less than ``tol``.
+
+    Fails if they still move after ``max_iter`` rounds, rather than return
+    clusters that have not settled.
+    """
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=tol)
     model = Pipeline(stages=[*_assembled(FEATURES), kmeans]).fit(features)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"clusters have not settled after {max_iter} rounds")
     return model.transform(features).select("host", F.col("cluster").cast("int"), "requests", "peak_requests")
 
 

@@ -19,23 +19,25 @@ def ingest_reconciliation(classified_rows: DataFrame) -> DataFrame:
     """Per server: delivered rows, distinct lines, valid, corrupt, copies and null lines.
 
     ``classified_rows`` are all delivered rows after parsing, copies included.
-    The laws valid + corrupt = lines and null_lines <= corrupt are checked in
-    the plan; a violation fails the job.
+    Each line must be either parsed or quarantined, the same in all its
+    copies, and a null line must be quarantined; a violation fails the job.
     """
     per_line = classified_rows.groupBy("server", "line_id").agg(
         F.count("*").alias("n"),
-        F.max(F.col("error").isNull().cast("int")).alias("is_valid"),
+        F.max(F.col("ts").isNotNull().cast("int")).alias("is_valid"),
+        F.max(F.col("error").isNotNull().cast("int")).alias("is_corrupt"),
         F.max(F.col("line").isNull().cast("int")).alias("is_null"),
     )
     per_server = per_line.groupBy("server").agg(
         F.sum("n").alias("rows"),
         F.count("*").alias("lines"),
         F.sum("is_valid").cast("bigint").alias("valid"),
-        F.sum(1 - F.col("is_valid")).cast("bigint").alias("corrupt"),
+        F.sum("is_corrupt").cast("bigint").alias("corrupt"),
         F.sum("is_null").cast("bigint").alias("null_lines"),
+        F.count_if(F.col("is_valid") + F.col("is_corrupt") != 1).alias("unsettled"),
     )
     checked = F.when(
-        (F.col("valid") + F.col("corrupt") == F.col("lines")) & (F.col("null_lines") <= F.col("corrupt")),
+        (F.col("unsettled") == 0) & (F.col("null_lines") <= F.col("corrupt")),
         F.col("rows") - F.col("lines"),
     ).otherwise(F.raise_error(F.lit("a line is neither parsed nor quarantined exactly once")))
     return per_server.select("server", "rows", "lines", "valid", "corrupt", checked.cast("bigint").alias("copies"), "null_lines")
@@ -46,12 +48,12 @@ def corrupt_reason_counts(quarantine: DataFrame) -> DataFrame:
 
 
 def unknown_server_lines(lines: DataFrame, servers: DataFrame) -> DataFrame:
-    per_server = lines.groupBy("server").agg(
+    unknown = lines.join(servers.select("server"), "server", "left_anti")
+    return unknown.groupBy("server").agg(
         F.count_distinct("line_id").alias("lines"),
         F.min("collected_at").alias("first_collected"),
         F.max("collected_at").alias("last_collected"),
     )
-    return per_server.join(servers.select("server"), "server", "left_anti")
 
 
 def retired_server_lines(reqs: DataFrame, servers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import period_index, period_label, utc_day, utc_hour, utc_second
@@ -115,16 +115,13 @@ def burst_alerts_per_day(bursts: DataFrame) -> DataFrame:
 
 
 def new_visitors_per_day(hosts_ts: DataFrame) -> DataFrame:
-    """Distinct hosts per day next to the hosts whose first day it is.
+    """Distinct hosts per day, and those of them whose first day it is.
 
-    Both sides are aggregates keyed by day, so the join moves one row per day.
+    Both come from one table of distinct hosts and days, in which a host has
+    no more rows than the log has days.
     """
-    visitors = unique_visitors_per_day(hosts_ts)
-    first_days = (
-        hosts_ts.groupBy("host").agg(F.min("ts").alias("first_ts"))
-        .groupBy(utc_day("first_ts").alias("day"))
-        .agg(F.count("*").alias("new_visitors"))
-    )
-    return visitors.join(first_days, "day", "left").select(
-        "day", "visitors", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors")
+    seen = hosts_ts.select("host", utc_day("ts").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("host"))
+    return seen.withColumn("first", first).groupBy("day").agg(
+        F.count("*").alias("visitors"), F.count_if(F.col("day") == F.col("first")).alias("new_visitors")
     )

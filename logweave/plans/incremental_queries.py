@@ -9,7 +9,6 @@ be the same as one load of everything.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +17,21 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logweave.functions.timebuckets import utc_day
 from logweave.operators import incremental, ingest
-from logweave.session import fresh_dir, use_utc
+from logweave.session import fresh_dir, stored, use_utc
 from logweave.sources import exports, tables
 
 
-def arrival_ranges(lines: DataFrame, parts: int, overlap: float = 0.25) -> list[tuple[dt.datetime, dt.datetime]]:
-    """``parts`` ranges of ``collected_at`` covering every line, each overlapping the next."""
-    bounds = lines.agg(F.min("collected_at").alias("lo"), F.max("collected_at").alias("hi")).first()
+def arrival_ranges(lines: DataFrame, parts: int, overlap: float = 0.25) -> list[tuple[int, int]]:
+    """``parts`` ranges of ``collected_at`` in epoch microseconds, covering every line, each overlapping the next."""
+    at = F.unix_micros("collected_at")
+    bounds = lines.agg(F.min(at).alias("lo"), F.max(at).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return []
-    width = (hi - lo) / parts
+    width = (hi - lo) // parts + 1
     ranges = []
     for i in range(parts):
-        start = lo + width * i - (width * overlap if i else dt.timedelta(0))
-        end = hi + dt.timedelta(seconds=1) if i == parts - 1 else lo + width * (i + 1)
-        ranges.append((start, end))
+        ranges.append((lo + width * i - (int(width * overlap) if i else 0), lo + width * (i + 1)))
     return ranges
 
 
@@ -44,7 +42,7 @@ def run_order(parts: int) -> list[int]:
 
 
 def _in_range(lines: DataFrame, start, end) -> DataFrame:
-    return lines.where((F.col("collected_at") >= F.lit(start)) & (F.col("collected_at") < F.lit(end)))
+    return lines.where((F.col("collected_at") >= F.timestamp_micros(F.lit(start))) & (F.col("collected_at") < F.timestamp_micros(F.lit(end))))
 
 
 def request_table_ingest(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
@@ -76,7 +74,7 @@ def daily_counts_upsert(spark: SparkSession, root: str, parts: int = 4) -> DataF
 def partitioned_request_export(spark: SparkSession, root: str) -> DataFrame:
     """Requests written by UTC day in two writes that split the days, then a rewrite of some days."""
     use_utc(spark)
-    reqs = ingest.log_ingest(tables.access_log(spark, root)).withColumn("day", utc_day("ts"))
+    reqs = stored(ingest.log_ingest(tables.access_log(spark, root)).withColumn("day", utc_day("ts")), "export-requests")
     path = os.path.join(fresh_dir(spark, "partitioned_request_export"), "requests")
     day_number = F.unix_date("day")
     exports.write_partitioned_by_day(reqs.where(day_number % 2 == 0), path)

@@ -69,15 +69,28 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
     return report.traffic_report(daily, visitors, periods, bursts, quarantine)
 
 
-def run_log_analysis(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Parse ``lines`` once, write the five outputs under ``root`` and return the report."""
+def _analyse(spark: SparkSession, classified: DataFrame, root: str) -> DataFrame:
     use_utc(spark)
-    classified_path = os.path.join(root, "classified")
-    ingest.classified_log(lines).write.mode("overwrite").parquet(classified_path)
-    write_outputs(spark.read.parquet(classified_path), root)
+    path = os.path.join(root, "classified")
+    classified.write.mode("overwrite").parquet(path)
+    write_outputs(spark.read.parquet(path), root)
     return read_report(spark, root)
 
 
+def run_log_analysis(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Parse ``lines`` once, write the five outputs under ``root`` and return the report."""
+    return _analyse(spark, ingest.classified_log(lines), root)
+
+
+def run_text_log_analysis(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """The same job over a plain-text log: ``path`` is a file or a folder of files.
+
+    Every text line counts, equal ones separately. The quarantine has no
+    line_id and no server, which text does not name.
+    """
+    return _analyse(spark, ingest.classified_rows(tables.read_text_log(spark, path)), root)
+
+
 def http_log_analysis(spark: SparkSession, tables_root: str) -> DataFrame:
     """The batch job over the ``access_log`` table, writing under the shared folder."""
     root = os.path.join(shared_dir(spark), "http_log_analysis")

@@ -8,13 +8,11 @@ earliest and latest times) skip that shuffle.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import approx, hosts, ingest, lateness, report, servers, traffic
-from logweave.session import fresh_dir, use_utc
+from logweave.session import stored, use_utc
 from logweave.sources import tables
 
 
@@ -90,10 +88,7 @@ def traffic_report_of(lines: DataFrame) -> DataFrame:
     one parse. The lines are parsed once into a narrow classified table in
     the shared folder and every part reads that table.
     """
-    spark = lines.sparkSession
-    path = os.path.join(fresh_dir(spark, "traffic_report"), "classified")
-    ingest.classified_log(lines).write.parquet(path)
-    c = spark.read.parquet(path)
+    c = stored(ingest.classified_log(lines), "traffic-report")
     valid = c.where(F.col("error").isNull())
     return report.traffic_report(
         traffic.requests_per_day(valid),
@@ -121,9 +116,7 @@ def unknown_server_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retired_server_lines(spark: SparkSession, root: str) -> DataFrame:
-    return servers.retired_server_lines(
-        _requests(spark, root, ["server", "ts"], dedup=False), tables.log_servers(spark, root)
-    )
+    return servers.retired_server_lines(_requests(spark, root, ["server", "ts"]), tables.log_servers(spark, root))
 
 
 def offset_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +213,7 @@ def top_resources(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def labelled_host_traffic(spark: SparkSession, root: str) -> DataFrame:
     reqs = _requests(spark, root, ["host", "ts"])
-    return hosts.labelled_host_traffic(tables.host_labels(spark, root), reqs, traffic.request_bursts(reqs))
+    return hosts.labelled_host_traffic(tables.host_labels(spark, root), reqs)
 
 
 def burst_rule_vs_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -235,8 +228,7 @@ def stream_late_data(spark: SparkSession, root: str, delay_seconds: int = 0) ->
         .select("line_id", "server", "ts", "collected_at")
         .distinct()
     )
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return lateness.late_requests(rows, delay_seconds, slices)
+    return lateness.late_requests(stored(rows, "arrivals"), delay_seconds)
 
 
 def approx_unique_visitors_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -244,11 +236,11 @@ def approx_unique_visitors_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return approx.heavy_hitters(_requests(spark, root, ["host"]), "host", 0.01, "requests")
+    return approx.heavy_hitters(stored(_requests(spark, root, ["host"]), "hosts"), "host", 0.01, "requests")
 
 
 def approx_top_resources(spark: SparkSession, root: str) -> DataFrame:
-    return approx.heavy_hitters(_requests(spark, root, ["resource"]), "resource", 0.01, "requests")
+    return approx.heavy_hitters(stored(_requests(spark, root, ["resource"]), "resources"), "resource", 0.01, "requests")
 
 
 def approx_bytes_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import words as word_ops
 from logweave.plans import log_job
-from logweave.session import fresh_dir, state_partitions_for, use_utc
+from logweave.session import fresh_dir, use_utc
 from logweave.sources import exports, tables
 from logweave.streaming import ingest, replay, running, windows
 
@@ -103,14 +103,13 @@ def run_log_stream(
     analysis runs once more, emitting the windows that were still open.
     """
     job, n = prepare_log_job(spark, lines, root, batches)
-    with state_partitions_for(spark, job.staged):
-        for index in range(n):
-            replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
-            run_ingest(spark, job)
-            for name, (analysis, fmt) in analyses.items():
-                run_analysis(spark, job, name, analysis, fmt)
-        if finalize:
-            finalize_log_stream(spark, job, analyses)
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
+        run_ingest(spark, job)
+        for name, (analysis, fmt) in analyses.items():
+            run_analysis(spark, job, name, analysis, fmt)
+    if finalize:
+        finalize_log_stream(spark, job, analyses)
     return job
 
 
@@ -195,8 +194,7 @@ def stream_suspicious_hosts(
     alerts = spark.readStream.schema(log_job.BURST_SCHEMA).parquet(job.path("outputs", "request_bursts"))
     hosts = alerts.select("host").dropDuplicates(["host"])
     writer = hosts.writeStream.format("parquet").option("path", job.path("outputs", "hosts")).outputMode("append")
-    with state_partitions_for(spark, job.staged):
-        ingest.run_to_end(writer, job.checkpoint("hosts"))
+    ingest.run_to_end(writer, job.checkpoint("hosts"))
     return _output(spark, job, "hosts", hosts.schema)
 
 
@@ -204,14 +202,13 @@ def stream_corrupt_line_count(spark: SparkSession, root: str, batches: int = DEF
     """Running count of distinct corrupt lines, updated after every micro-batch."""
     job, n = prepare_log_job(spark, tables.access_log(spark, root), fresh_dir(spark, "stream_corrupt_line_count"), batches)
     totals = job.path("outputs", "corrupt_lines")
-    with state_partitions_for(spark, job.staged):
-        for index in range(n):
-            replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
-            run_ingest(spark, job)
-            counted = ingest.read_classified(spark, job.classified).where(F.col("error").isNotNull()).agg(
-                F.count("*").alias("corrupt_lines")
-            )
-            running.start_running(counted, totals, job.checkpoint("corrupt_lines"))
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
+        run_ingest(spark, job)
+        counted = ingest.read_classified(spark, job.classified).where(F.col("error").isNotNull()).agg(
+            F.count("*").alias("corrupt_lines")
+        )
+        running.start_running(counted, totals, job.checkpoint("corrupt_lines"))
     return running.current_totals(spark, totals, [], ["corrupt_lines"])
 
 
@@ -219,10 +216,9 @@ def stream_redelivery_dedup(spark: SparkSession, root: str, batches: int = DEFAU
     """Each delivered line_id once, deduplicated while streaming."""
     job, n = prepare_log_job(spark, tables.access_log(spark, root), fresh_dir(spark, "stream_redelivery_dedup"), batches)
     out = job.path("outputs", "lines")
-    with state_partitions_for(spark, job.staged):
-        for index in range(n):
-            replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
-            ingest.start_dedup(spark, job.landing, out, job.checkpoint("dedup"))
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
+        ingest.start_dedup(spark, job.landing, out, job.checkpoint("dedup"))
     return spark.read.parquet(out)
 
 
@@ -247,11 +243,10 @@ def stream_ingest_restart(spark: SparkSession, root: str, batches: int = DEFAULT
     query redoes that batch, so each line is written exactly once.
     """
     job, n = prepare_log_job(spark, tables.access_log(spark, root), fresh_dir(spark, "stream_ingest_restart"), batches)
-    with state_partitions_for(spark, job.staged):
-        for index in range(n):
-            replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
-            _stop_during_batch(spark, job)
-            run_ingest(spark, job)
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
+        _stop_during_batch(spark, job)
+        run_ingest(spark, job)
     return spark.read.parquet(job.classified)
 
 
@@ -277,6 +272,27 @@ def run_stream_log_analysis(
     return log_job.read_report(spark, job.path("outputs"))
 
 
+def run_text_stream_analysis(
+    spark: SparkSession, folder: str, root: str, delay: str = windows.DEFAULT_DELAY, ended: bool = True
+) -> DataFrame | None:
+    """The log job over text log files as they arrive in ``folder``, with all progress under ``root``.
+
+    Each call takes the files that are new. The last one, with ``ended``,
+    closes every window and returns the report.
+    """
+    use_utc(spark)
+    job = LogStreamJob(root)
+    replay.create_empty(spark, ingest.CLASSIFIED_SCHEMA, job.control)
+    ingest.start_text_ingest(spark, folder, job.classified, job.checkpoint("ingest"))
+    analyses = log_analysis_streams(delay)
+    for name, (analysis, fmt) in analyses.items():
+        run_analysis(spark, job, name, analysis, fmt)
+    if not ended:
+        return None
+    finalize_log_stream(spark, job, analyses)
+    return log_job.read_report(spark, job.path("outputs"))
+
+
 def http_log_analysis_stream(
     spark: SparkSession, root: str, delay: str = windows.DEFAULT_DELAY, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -292,10 +308,9 @@ def stream_word_count(spark: SparkSession, root: str, batches: int = DEFAULT_BAT
     n = replay.stage_slices(texts, "text_id", batches, job.staged)
     replay.create_empty(spark, texts.schema, job.landing)
     totals = job.path("outputs", "word_count")
-    with state_partitions_for(spark, job.staged):
-        for index in range(n):
-            replay.deliver(spark, job.staged, job.landing, index, texts.schema)
-            stream = spark.readStream.schema(texts.schema).parquet(job.landing)
-            counts = word_ops.tokens(stream).groupBy("word").agg(F.count("*").alias("occurrences"))
-            running.start_running(counts, totals, job.checkpoint("word_count"))
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, texts.schema)
+        stream = spark.readStream.schema(texts.schema).parquet(job.landing)
+        counts = word_ops.tokens(stream).groupBy("word").agg(F.count("*").alias("occurrences"))
+        running.start_running(counts, totals, job.checkpoint("word_count"))
     return running.current_totals(spark, totals, ["word"], ["occurrences"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,31 +48,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """Total size in bytes of the files under ``folder``, from the file system's summary."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())
-
-
-@contextmanager
-def state_partitions_for(spark: SparkSession, folder: str, bytes_per_partition: int = 64 << 20):
-    """Size the shuffle and state-store partitions of streams started inside to the data under ``folder``.
-
-    A stateful streaming query keeps the number of shuffle partitions it
-    first started with, and every micro-batch opens and commits one state
-    store per partition. One partition per ``bytes_per_partition`` of input,
-    never more than the session's setting, keeps small streams from paying
-    for hundreds of empty stores while large ones keep the full setting.
-    The session's setting is restored on exit.
-    """
-    key = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(key)
-    wanted = max(1, min(int(configured), -(-folder_bytes(spark, folder) // bytes_per_partition)))
-    spark.conf.set(key, str(wanted))
-    try:
-        yield wanted
-    finally:
-        spark.conf.set(key, configured)

@@ -62,17 +62,16 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def write_partitioned_by_day(df: DataFrame, path: str, spread_by: str = "line_id", files_per_day: int = 8) -> None:
+def write_partitioned_by_day(df: DataFrame, path: str) -> None:
     """Write rows into one Parquet partition per ``day``.
 
     Only the days present in ``df`` are replaced; other days stay as they
-    were, and writing the same rows again changes nothing. Each day's rows
-    are spread over up to ``files_per_day`` writer tasks by a hash of
-    ``spread_by``, so one very busy day does not fall to a single task.
+    were, and writing the same rows again changes nothing. Spark rebalances
+    the rows by day and splits large days, so the number of writers of a day
+    follows its size.
     """
-    spread = F.pmod(F.xxhash64(spread_by), F.lit(files_per_day))
     (
-        df.repartition(F.col("day"), spread)
+        df.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

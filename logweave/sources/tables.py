@@ -56,15 +56,21 @@ def log_scan(lines: DataFrame) -> DataFrame:
     )
 
 
+def text_lines(raw: DataFrame) -> DataFrame:
+    """Lines of text (``value``) in the columns of delivered lines; text names no line_id, server or arrival."""
+    line = strip_trailing_cr(F.make_valid_utf8(F.col("value"))).alias("line")
+    none = [F.lit(None).cast(t).alias(c) for c, t in {"line_id": "bigint", "server": "string", "collected_at": "timestamp"}.items()]
+    return raw.select(*none, line)
+
+
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain-text log files (also gzip) as one ``line`` row per line.
+    """Read a plain-text log file, or a folder of them (also gzip), as one row per line.
 
     Lines are split on LF only, so a carriage return inside a line is kept and
     a trailing one is removed later by the parser, and bytes that are not
     UTF-8 become replacement characters.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(strip_trailing_cr(F.make_valid_utf8(F.col("value"))).alias("line"))
+    return text_lines(spark.read.option("lineSep", "\n").text(path))
 
 
 def redelivery_dedup(lines: DataFrame) -> DataFrame:

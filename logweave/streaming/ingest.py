@@ -3,7 +3,10 @@
 Redelivered copies of a line carry the same ``line_id`` and ``collected_at``
 as the first delivery. The stream keeps a watermark on ``collected_at`` and drops
 duplicates on ``(line_id, collected_at)``, so the set of remembered ids only
-holds lines whose arrival time the stream has not moved past.
+holds lines that arrived within ``ARRIVAL_DELAY`` of the newest one. Lines may reach
+the stream out of order by that much. Older ones are dropped: copies
+that are delivered again rightly so, anything else would be a loss, so each run
+logs how many rows it dropped.
 
 Progress lives in the checkpoint and the output is Parquet written by the
 file sink, whose commit log makes every micro-batch appear exactly once, also
@@ -12,6 +15,8 @@ when the job stops in the middle of a batch and is started again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +30,10 @@ from pyspark.sql.types import (
 )
 
 from logweave.operators import ingest
+from logweave.sources import tables
+
+ARRIVAL_DELAY = "1 hour"
+log = logging.getLogger(__name__)
 
 ACCESS_LOG_SCHEMA = StructType(
     [
@@ -56,14 +65,23 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(ACCESS_LOG_SCHEMA).parquet(landing)
 
 
-def without_redeliveries(lines: DataFrame) -> DataFrame:
-    """Each line_id once; state is dropped once arrival time has moved past it."""
-    return lines.withWatermark("collected_at", "0 seconds").dropDuplicates(["line_id", "collected_at"])
+def without_redeliveries(lines: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """Each line_id once; an id is forgotten once arrivals are ``delay`` past it."""
+    return lines.withWatermark("collected_at", delay).dropDuplicates(["line_id", "collected_at"])
+
 
+def dropped_rows(query: StreamingQuery) -> int:
+    """Rows that a finished stream's watermark dropped, over the progress it still remembers."""
+    operators = [op for p in query.recentProgress for op in p["stateOperators"]]
+    return sum(op["numRowsDroppedByWatermark"] for op in operators)
 
-def classified_stream(lines: DataFrame) -> DataFrame:
+
+def classified_stream(lines: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
     """One classified row per distinct line_id: parsed columns, or line and error."""
-    c = ingest.classify(without_redeliveries(lines))
+    return _split(ingest.classify(without_redeliveries(lines, delay)))
+
+
+def _split(c: DataFrame) -> DataFrame:
     return c.select(*ingest.REQUEST_COLUMNS, F.when(c.error.isNotNull(), c.line).alias("line"), "error")
 
 
@@ -75,10 +93,22 @@ def run_to_end(query_writer, checkpoint: str, wait: bool = True) -> StreamingQue
     return query
 
 
-def start_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def start_ingest(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, wait: bool = True, delay: str = ARRIVAL_DELAY
+) -> StreamingQuery:
     """Classify everything newly delivered to ``landing`` into the Parquet table at ``output``."""
-    writer = classified_stream(read_landing(spark, landing)).writeStream.format("parquet").option("path", output)
-    return run_to_end(writer.outputMode("append"), checkpoint, wait)
+    writer = classified_stream(read_landing(spark, landing), delay).writeStream.format("parquet").option("path", output)
+    query = run_to_end(writer.outputMode("append"), checkpoint, wait)
+    if wait and (dropped := dropped_rows(query)):
+        log.warning("%d delivered rows were older than the arrival delay of %s and were dropped", dropped, delay)
+    return query
+
+
+def start_text_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Classify the lines of text log files that are new in ``folder``; equal lines are separate requests."""
+    raw = spark.readStream.option("lineSep", "\n").text(folder)
+    writer = _split(ingest.classify(tables.text_lines(raw))).writeStream.format("parquet").option("path", output)
+    return run_to_end(writer.outputMode("append"), checkpoint)
 
 
 def start_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""The sliced running maximum behind late requests equals a plain scan in arrival order."""
+"""The stepwise running maximum behind late requests equals a plain scan in arrival order."""
 
 from __future__ import annotations
 
@@ -33,18 +33,22 @@ def _brute(rows, delay_s: int):
     return late
 
 
-@pytest.mark.parametrize("slices", [1, 3, 16])
+@pytest.mark.parametrize("seed", [1, 3])
 @pytest.mark.parametrize("delay_s", [0, 7200])
-def test_matches_scan(spark, slices, delay_s):
-    rows = _rows(400, seed=slices + delay_s)
+@pytest.mark.parametrize("bulk", [False, True])
+def test_matches_scan(spark, seed, delay_s, bulk):
+    """``bulk`` lets most rows arrive in the same instant."""
+    rows = _rows(400, seed)
+    if bulk:
+        rows = [(i, s, ts, arrived if i % 9 == 0 else BASE + dt.timedelta(days=2)) for i, s, ts, arrived in rows]
     df = spark.createDataFrame(rows, "line_id long, server string, ts timestamp, collected_at timestamp")
-    got = {r["line_id"]: tuple(r) for r in late_requests(df, delay_s, slices).collect()}
+    got = {r["line_id"]: tuple(r) for r in late_requests(df, delay_s).collect()}
     assert got == _brute(rows, delay_s)
 
 
 def test_larger_delay_never_adds_rows(spark):
     rows = _rows(300, seed=5)
     df = spark.createDataFrame(rows, "line_id long, server string, ts timestamp, collected_at timestamp")
-    counts = [late_requests(df, d, 4).count() for d in (0, 3600, 86400, 5 * 86400)]
+    counts = [late_requests(df, d).count() for d in (0, 3600, 86400, 5 * 86400)]
     assert counts == sorted(counts, reverse=True)
     assert counts[-1] == 0

@@ -8,17 +8,19 @@ its full count.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 from logweave.functions.timebuckets import utc_day
 from logweave.plans import log_queries, stream_queries
 from logweave.plans import log_queries_sql as lsql
 from logweave.plans import stream_queries_sql as ssql
 from logweave.plans import word_queries_sql as wsql
+from logweave.streaming import ingest
 
 NO_LATENESS = "5 days"
 BATCHES = 3
@@ -66,14 +68,25 @@ def test_running_word_count_equals_batch(spark, small):
     assert_same_rows(got, wsql.WORD_COUNT_SQL, small)
 
 
-def test_state_partitions_follow_input_size_and_are_restored(spark, small):
-    from logweave.session import state_partitions_for
-
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    table = os.path.join(small, "access_log.parquet")
-    with state_partitions_for(spark, table, bytes_per_partition=1 << 40) as n:
-        assert n == 1 and spark.conf.get(key) == "1"
-    with state_partitions_for(spark, table, bytes_per_partition=1) as n:
-        assert n == int(before)
-    assert spark.conf.get(key) == before
+def test_late_deliveries_come_out_once(spark, tmp_path):
+    """Lines in separate batches with equal and slightly older arrival times (made up for the test)."""
+    landing, out, progress = (str(tmp_path / n) for n in ("landing", "out", "progress"))
+    base = dt.datetime(2031, 7, 1, 12)
+    arrivals = [(1, 10), (2, 10), (3, 12), (4, 11), (2, 10), (5, 12)]
+    for line_id, second in arrivals:
+        row = (line_id, "s", None, f"h - - [01/Jul/2031:12:00:00 +0000] \"GET /{line_id} HTTP/1.0\" 200 5", base + dt.timedelta(seconds=second))
+        spark.createDataFrame([row], ingest.ACCESS_LOG_SCHEMA).write.mode("append").parquet(landing)
+        ingest.start_ingest(spark, landing, out, progress)
+    assert sorted(r["line_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_closed_windows_equal_batch(spark, small):
+    """With a delay beyond all lateness, what a stream emits before the end is a part of the batch result."""
+    for stream, batch in [
+        (stream_queries.stream_requests_per_day, log_queries.requests_per_day),
+        (stream_queries.stream_server_errors, log_queries.server_errors_per_period),
+        (stream_queries.stream_request_bursts, log_queries.request_bursts),
+        (stream_queries.stream_suspicious_hosts, log_queries.suspicious_hosts),
+    ]:
+        got = rows_of(stream(spark, small, NO_LATENESS, BATCHES))
+        assert got and not (got - rows_of(batch(spark, small)))
