@@ -42,11 +42,12 @@ def _repeat_words(words: Column) -> Column:
     """Words inside windows of 8 words that occur at least twice in the text.
 
     Windows are compared by a 64-bit hash, made from the hashes of their
-    halves. Texts without a repeated window,
-    nearly all, are done after one pass. For the others the windows are
-    sorted by hash, those with an equal neighbour are put back in order, and
-    each adds the words up to the next one, 8 at most.
+    halves. Texts without a repeated window, nearly all, are done after one
+    pass. For the others the windows are sorted by hash, those with an equal
+    neighbour are put back in order, and each adds the words up to the next
+    one, 8 at most.
     """
+
     def covered(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 

@@ -40,11 +40,11 @@ def propagate(links: DataFrame, placed: DataFrame, capacity: list[int]) -> DataF
         pull = links.join(held, "key").groupBy("id").agg(
             F.min("key").alias("turn"), *[F.sum(f"n{s}").alias(f"n{s}") for s in range(shards)]
         )
-        # Equal pulls are ordered by the key, so that all documents of a key agree on the shard.
+        # Equal pulls go to a shard with room, where the others can follow, and then by the key, so that all its documents agree.
         options = F.array(*[
             F.when(
                 F.lit(room[s] > 0) | (F.col("shard") == s),
-                F.struct(F.col(f"n{s}").alias("n"), F.pmod(F.xxhash64("turn", F.lit(s)), F.lit(1 << 30)).alias("tie"), F.lit(s).alias("s")),
+                F.struct(F.col(f"n{s}").alias("n"), F.lit(room[s] > 0).alias("open"), F.pmod(F.xxhash64("turn", F.lit(s)), F.lit(1 << 30)).alias("tie"), F.lit(s).alias("s")),
             )
             for s in range(shards)
         ])
