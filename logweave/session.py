@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Where ``stored`` put each copy of this run.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Make day and hour boundaries, date formatting and parsing follow UTC."""
@@ -42,9 +46,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared folder and read back.
 
     The copy cuts the lineage, survives lost executors, and gives the planner
-    its real size. The folder stays until the owner of the shared folder
-    removes it.
+    its real size. The folder stays until ``discard`` or the owner of the
+    shared folder removes it.
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[copy] = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Remove the folder that ``stored`` wrote for ``copy``, once nothing reads it any more."""
+    spark = copy.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(copy))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
