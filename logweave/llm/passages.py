@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.text import WORD, split_words
-from logweave.session import stored
+from logweave.session import discard, stored
 
 SHINGLE = 5
 FUNCTIONS = 3
@@ -101,7 +101,10 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def windows(docs: DataFrame, width: int) -> DataFrame:
-    """(key, doc_id, at, left, right) for the compact windows of every text under each hash function."""
+    """(key, doc_id, at, left, right) for the compact windows of every text under each hash function.
+
+    ``left`` and ``right`` stop at ``width``, beyond which a stretch is long enough on that side alone.
+    """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,7 +114,7 @@ def windows(docs: DataFrame, width: int) -> DataFrame:
                 for f in range(FUNCTIONS if len(own) >= width else 0):
                     hashes = mixed(own, f + 1)
                     at, left, right = compact_windows(hashes, width)
-                    row = (mixed(hashes[at], f).view(np.int64), np.full(len(at), doc_id), at, left, right)
+                    row = (mixed(hashes[at], f).view(np.int64), np.full(len(at), doc_id), at, np.minimum(left, width), np.minimum(right, width))
                     for column, values in zip(columns, row):
                         column.append(values)
             if columns[0]:
@@ -123,7 +126,9 @@ def windows(docs: DataFrame, width: int) -> DataFrame:
 def matches(found: DataFrame, width: int) -> DataFrame:
     """(later, later_block, first, first_block): places in two documents that may hold the same passage."""
     ends = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = stored(found.join(stored(ends, "passage-keys"), "key"), "passage-windows")
+    keys = stored(ends, "passage-keys")
+    shared = stored(found.join(keys, "key"), "passage-windows")
+    discard(keys)
     at_ends = shared.where("doc_id = low or doc_id = high").groupBy("key", "doc_id").agg(
         F.min(F.struct("at", "left", "right")).alias("end")
     )
@@ -133,10 +138,15 @@ def matches(found: DataFrame, width: int) -> DataFrame:
     own = F.struct(F.col("doc_id").alias("id"), F.floor(F.col("at") / BLOCK).cast("int").alias("block"))
     end = F.struct(F.col("end_id").alias("id"), F.floor(F.col("end.at") / BLOCK).cast("int").alias("block"))
     ordered = pairs.select(F.greatest(own, end).alias("later"), F.least(own, end).alias("first"))
-    return ordered.select(
-        F.col("later.id").alias("later"), F.col("later.block").alias("later_block"),
-        F.col("first.id").alias("first"), F.col("first.block").alias("first_block"),
-    ).distinct()
+    places = stored(
+        ordered.select(
+            F.col("later.id").alias("later"), F.col("later.block").alias("later_block"),
+            F.col("first.id").alias("first"), F.col("first.block").alias("first_block"),
+        ).distinct(),
+        "passage-matches",
+    )
+    discard(shared)
+    return places
 
 
 def fragments(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -188,7 +198,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     are not read.
     """
     width = min_words - SHINGLE + 1
-    places = stored(matches(stored(windows(docs, width), "passage-all-windows"), width), "passage-matches")
+    every = stored(windows(docs, width), "passage-all-windows")
+    places = matches(every, width)
+    discard(every)
     sides = places.select(F.col("later").alias("id"), F.col("later_block").alias("block")).union(
         places.select("first", "first_block")
     )
