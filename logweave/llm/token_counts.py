@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # The split pattern of byte-level BPE vocabularies with contractions.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 
 
 def byte_letters() -> dict[int, int]:
@@ -31,6 +31,20 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(rest)}
 
 
+class Totals(dict):
+    """Token counts of pieces; the first ones met, which hold the common ones, are kept."""
+
+    def __init__(self, count):
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, piece: str) -> int:
+        found = self.count(piece)
+        if len(self) < KEPT_PIECES:
+            self[piece] = found
+        return found
+
+
 class PrefixCounter:
     """Token counts of prefixes under the byte-level BPE of a tokenizer file's JSON text."""
 
@@ -47,7 +61,7 @@ class PrefixCounter:
         self.pieces = regex.compile(PIECES).findall
         self.vocab = model["vocab"]
         self.fits: dict[tuple[str, str], bool] = {}
-        self.totals: dict[str, int] = {}
+        self.total = Totals(lambda piece: self.prefixes(piece)[-1]).__getitem__
 
     def merged(self, letters: str) -> list[str]:
         """Plain BPE of a short string: merge the leftmost pair of the best rank until none is left."""
@@ -69,24 +83,16 @@ class PrefixCounter:
     def prefixes(self, piece: str) -> list[int]:
         """Tokens of each byte prefix of a piece, from the empty one to the whole."""
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        counts, last = [0], [""]
+        counts, last, vocab, fits = [0], [""], self.vocab, self.fits.get
         for end in range(1, len(letters) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = letters[start:end]
-                if token in self.vocab and self.follows(last[start], token):
+                if token in vocab and (fits((last[start], token)) or self.follows(last[start], token)):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
         return counts
 
-    def total(self, piece: str) -> int:
-        found = self.totals.get(piece)
-        if found is None:
-            found = self.prefixes(piece)[-1]
-            if len(self.totals) < KEPT_PIECES:
-                self.totals[piece] = found
-        return found
-
     def cut(self, text: str) -> list[tuple[str, bool]]:
         """The text's segments; True marks a special token written in the text."""
         if not any(s in text for s in self.special):
