@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import SECONDS_PER_DAY, utc_day, utc_second
-from logweave.operators.ranking import top_k
+from logweave.operators.ranking import earliest_peak, top_k
 from logweave.operators.traffic import BURST_THRESHOLD, ERROR_FLOOR
 
 
@@ -31,15 +31,10 @@ def host_seconds(reqs: DataFrame) -> DataFrame:
 
 def host_peak_second(reqs: DataFrame) -> DataFrame:
     """Per host: total requests, the largest count in one second and the earliest such second."""
-    best = host_seconds(reqs).groupBy("host").agg(
+    return host_seconds(reqs).groupBy("host").agg(
         F.sum("n").alias("requests"),
-        F.max(F.struct(F.col("n"), F.negative(F.unix_seconds("second")).alias("neg"))).alias("best"),
-    )
-    return best.select(
-        "host",
-        "requests",
-        F.col("best.n").alias("peak_requests"),
-        F.timestamp_seconds(F.negative(F.col("best.neg"))).alias("peak_second"),
+        F.max("n").alias("peak_requests"),
+        earliest_peak("n", "second").alias("peak_second"),
     )
 
 

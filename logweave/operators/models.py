@@ -78,8 +78,16 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_bot_model(training: DataFrame, reg: float = 0.01):
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=200)
-    return Pipeline(stages=[*_assembled(FEATURES), lr]).fit(training)
+    """Fit the bot score with both labels weighing the same in total.
+
+    Otherwise the share of bots among the labelled hosts would shift every
+    score, and scores of models fitted on different hosts could not be compared.
+    """
+    rows, bots = training.agg(F.count("*"), F.sum("label")).first()
+    share = F.when(F.col("label") == 1.0, float(bots or 0)).otherwise(float(rows - (bots or 0)))
+    weighted = training.withColumn("weight", F.lit(rows / 2) / share)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=200)
+    return Pipeline(stages=[*_assembled(FEATURES), lr]).fit(weighted)
 
 
 def bot_scores(model, features: DataFrame) -> DataFrame:

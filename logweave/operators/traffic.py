@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timebuckets import period_index, period_label, utc_day, utc_hour, utc_second
+from logweave.operators.ranking import earliest_peak
 
 BURST_THRESHOLD = 10
 ERROR_FLOOR = 500
@@ -96,13 +97,8 @@ def method_counts(reqs: DataFrame) -> DataFrame:
 def peak_second_per_day(reqs: DataFrame) -> DataFrame:
     """Busiest clock second of each UTC day, all hosts together; earliest on ties."""
     per_second = reqs.groupBy(utc_second("ts").alias("second")).agg(F.count("*").alias("n"))
-    best = per_second.groupBy(utc_day("second").alias("day")).agg(
-        F.max(F.struct(F.col("n"), F.negative(F.unix_seconds("second")).alias("neg"))).alias("best")
-    )
-    return best.select(
-        "day",
-        F.col("best.n").alias("peak_requests"),
-        F.timestamp_seconds(F.negative(F.col("best.neg"))).alias("peak_second"),
+    return per_second.groupBy(utc_day("second").alias("day")).agg(
+        F.max("n").alias("peak_requests"), earliest_peak("n", "second").alias("peak_second")
     )
 
 

@@ -7,6 +7,8 @@ not trimmed, and an empty string stays distinct from null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -21,8 +23,6 @@ _CSV = {
     "timestampFormat": ISO_UTC,
     "lineSep": "\n",
 }
-# Marker for a quoted empty field on read; no result string contains it.
-_EMPTY = "\u0001"
 
 
 def csv_write_options() -> dict:
@@ -41,9 +41,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    raw = spark.read.options(**_CSV, emptyValue=_EMPTY, multiLine=True).schema(schema).csv(path)
+    """Read what ``write_csv`` wrote.
+
+    The reader marks quoted empty fields with a new random id, which no field written before can hold.
+    """
+    empty = uuid.uuid4().hex
+    raw = spark.read.options(**_CSV, emptyValue=empty, multiLine=True).schema(schema).csv(path)
     restored = [
-        F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType)
         else F.col(f.name)
         for f in schema.fields

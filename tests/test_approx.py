@@ -57,3 +57,22 @@ def test_distinct_words_near_vocabulary_size(spark, medium):
     est = word_queries.approx_distinct_words(spark, medium).first()[0]
     exact = word_queries.word_count(spark, medium).where(F.col("word") != "").count()
     assert abs(est - exact) <= 0.03 * exact
+
+
+@pytest.mark.parametrize(
+    "approximate, exact, key, measure, share",
+    [
+        (log_queries.approx_top_resources, log_queries.top_resources, "resource", "requests", 0.01),
+        (word_queries.approx_word_frequency, word_queries.word_count_without_empty, "word", "occurrences", 0.005),
+    ],
+)
+def test_frequent_values_have_exact_counts(spark, medium, approximate, exact, key, measure, share):
+    got = {r[key]: r[measure] for r in approximate(spark, medium).collect()}
+    counts = {r[key]: r[measure] for r in exact(spark, medium).collect()}
+    if key == "resource":
+        total = ingest.requests(tables.access_log(spark, medium), [key]).count()
+    else:
+        total = sum(counts.values())
+    frequent = {v: n for v, n in counts.items() if n >= share * total}
+    assert frequent and frequent.items() <= got.items()
+    assert all(n >= share / 2 * total for n in got.values())
