@@ -190,9 +190,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     """(doc_id, start_word, n_words, first_doc_id) for each passage that a document with a smaller doc_id has too.
 
     Passages of at least ``min_words`` words count, compared by the Jaccard
-    similarity of their five-word shingles, in lower case for A-Z. The
-    document with the smallest doc_id keeps its passage and is named in
-    ``first_doc_id``. Overlapping finds are one passage. Null, empty and short
+    similarity of their five-word shingles, in lower case for A-Z. Changed
+    words at either end of a passage are not part of the result, so
+    ``n_words`` can be a few words less. The document with the smallest doc_id
+    keeps its passage and is named in ``first_doc_id``. Overlapping finds are one passage. Null, empty and short
     texts have none; repeats within one document are not looked for. Rows that
     share a doc_id count as one document. Columns other than doc_id and text
     are not read.
@@ -229,7 +230,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     passages = islands.groupBy("doc_id", "island").agg(
         F.min("start").alias("start_word"), (F.max("end") - F.min("start")).alias("n_words"), F.min("first_doc_id").alias("first_doc_id")
     )
-    return passages.where(F.col("n_words") >= min_words).select("doc_id", "start_word", "n_words", "first_doc_id")
+    return passages.select("doc_id", "start_word", "n_words", "first_doc_id")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:

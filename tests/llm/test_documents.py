@@ -169,6 +169,13 @@ def test_repeated_passages_equal_brute_force(docs):
     assert cut[6] == "" and len(WORD.findall(cut[11])) == 110
 
 
+def test_near_copy_of_the_shortest_length_with_a_changed_end(spark):
+    passage = [f"p{i}" for i in range(50)]
+    made = [(0, " ".join(passage)), (1, " ".join(["changed", *passage[1:]])), (2, " ".join([*passage[:-3], "changed", *passage[-2:]]))]
+    got = rows(passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string"))).set_index("doc_id")
+    assert (got.start_word[1], got.n_words[1]) == (1, 49) and (got.start_word[2], got.n_words[2]) == (0, 47)
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     made = [(i, "third" if i % 3 == 0 else f"pair {i // 4}" if i % 2 else None if i == 2 else f"own {i}") for i in range(403)]
     got = rows(sharding.shard_documents(spark.createDataFrame(made, "doc_id long, text string")))
