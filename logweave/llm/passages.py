@@ -32,7 +32,6 @@ from logweave.session import discard, stored
 SHINGLE = 5
 FUNCTIONS = 3
 BLOCK = 256
-MARGIN = 64
 KEPT_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,8 +148,8 @@ def matches(found: DataFrame, width: int) -> DataFrame:
     return places
 
 
-def fragments(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """(id, block, codes): the shingles of the given blocks of each text, with a margin on both sides."""
+def fragments(docs: DataFrame, places: DataFrame, margin: int) -> DataFrame:
+    """(id, block, codes): the shingles of the given blocks of each text, with ``margin`` more on both sides."""
     wanted = places.distinct().groupBy("id").agg(F.collect_list("block").alias("blocks"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
 
@@ -160,8 +159,8 @@ def fragments(docs: DataFrame, places: DataFrame) -> DataFrame:
             for doc_id, text, blocks in zip(batch["id"], batch["text"], batch["blocks"]):
                 codes = shingles(text).astype("<u4")
                 for block in blocks:
-                    start = max(0, block * BLOCK - MARGIN)
-                    rows.append((doc_id, block, codes[start : (block + 1) * BLOCK + MARGIN].tobytes()))
+                    start = max(0, block * BLOCK - margin)
+                    rows.append((doc_id, block, codes[start : (block + 1) * BLOCK + margin].tobytes()))
             yield pd.DataFrame(rows, columns=["id", "block", "codes"])
 
     return texts.mapInPandas(cut, "id long, block int, codes binary")
@@ -205,7 +204,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     sides = places.select(F.col("later").alias("id"), F.col("later_block").alias("block")).union(
         places.select("first", "first_block")
     )
-    pieces = stored(fragments(docs, sides), "passage-fragments")
+    pieces = stored(fragments(docs, sides, width), "passage-fragments")
 
     def side(name: str) -> DataFrame:
         return pieces.select(F.col("id").alias(name), F.col("block").alias(f"{name}_block"), F.col("codes").alias(f"{name}_codes"))
@@ -216,7 +215,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         for batch in batches:
             rows = []
             for later, block, first, a, b in batch.itertuples(index=False):
-                offset = max(0, block * BLOCK - MARGIN)
+                offset = max(0, block * BLOCK - width)
                 found = similar_stretches(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), width, similarity)
                 rows += [(later, first, offset + start, offset + end + SHINGLE - 1) for start, end in found]
             yield pd.DataFrame(rows, columns=["doc_id", "first_doc_id", "start", "end"])

@@ -176,6 +176,13 @@ def test_near_copy_of_the_shortest_length_with_a_changed_end(spark):
     assert (got.start_word[1], got.n_words[1]) == (1, 49) and (got.start_word[2], got.n_words[2]) == (0, 47)
 
 
+def test_long_passages_are_found_wherever_they_start(spark):
+    passage = " ".join(f"p{i}" for i in range(200))
+    made = [(i, " ".join([*(f"a{i}x{j}" for j in range(60 + 12 * i)), passage, *(f"b{i}x{j}" for j in range(300))])) for i in range(20)]
+    got = rows(passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string"), min_words=200))
+    assert sorted(zip(got.doc_id, got.start_word, got.n_words)) == [(i, 60 + 12 * i, 200) for i in range(1, 20)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     made = [(i, "third" if i % 3 == 0 else f"pair {i // 4}" if i % 2 else None if i == 2 else f"own {i}") for i in range(403)]
     got = rows(sharding.shard_documents(spark.createDataFrame(made, "doc_id long, text string")))
