@@ -1,18 +1,16 @@
-"""Near-duplicate passages across documents by compact windows.
-
-A text is a sequence of five-word shingles, hashed under several functions.
-For one function, a compact window is a position with the widest stretch
-around it in which its hash is the smallest: every passage inside that
-contains the position has this hash as its min-hash. Only stretches as long
-as the shortest passage count, about two for that many words. Their
-positions are the minima of sliding windows, and a Cartesian tree over these
-gives the stretches.
-
-Two documents that share a passage have windows with the same hash, and their
-stretches overlap around it by a passage's length. Every window is compared
-with those of the smallest and the largest document that have its hash, so
-the number of comparisons follows the input, however many documents share a
-passage. The text around each match is then verified, shingle by shingle.
+"""Near-duplicate passages across documents by the runs of words that they must share.
+
+A text is a sequence of five-word shingles. Two similar passages differ in few
+places, so one of the stretches between these is a run of a known length that
+both hold word for word. The smallest hash among the first half of that run
+marks the same place in both documents, and the shingles from there to the end
+of the shortest such run are its key. Similar passages therefore always have a
+key in common, and unrelated texts rarely do.
+
+Every place is compared with the smallest document that has its key, and the
+text around it verified, shingle by shingle. Places which that leaves
+unexplained are compared with all earlier documents that have the key, once
+for each different surrounding text, so that copies add no comparisons.
 """
 
 from __future__ import annotations
@@ -30,10 +28,10 @@ from logweave.llm.text import WORD, split_words
 from logweave.session import discard, stored
 
 SHINGLE = 5
-FUNCTIONS = 3
 BLOCK = 256
 KEPT_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
 class WordHashes(dict):
@@ -80,72 +78,69 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(best[:n], best[width - reach : width - reach + n])
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions that are the minimum of a stretch of at least ``width``, and how far it goes left and right."""
-    if len(hashes) < width:
-        return (np.empty(0, np.int64),) * 3
-    lowest = _slide(hashes, width, np.minimum)
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), lowest, np.zeros(width - 1, np.uint64)])
-    at = np.flatnonzero(_slide(padded, width, np.maximum) == hashes)
-    values, places = hashes[at].tolist(), at.tolist()
-    left, right, open_ = [0] * len(at), [len(hashes) - 1] * len(at), []
-    for i, value in enumerate(values):
-        while open_ and values[open_[-1]] > value:
-            right[open_.pop()] = places[i] - 1
-        if open_:
-            before = open_[-1]
-            left[i] = left[before] if values[before] == value else places[before] + 1
-        open_.append(i)
-    return at, at - np.array(left), np.array(right) - at
-
-
-def windows(docs: DataFrame, width: int) -> DataFrame:
-    """(key, doc_id, at, left, right) for the compact windows of every text under each hash function.
-
-    ``left`` and ``right`` stop at ``width``, beyond which a stretch is long enough on that side alone.
+def least_shared(width: int, similarity: float) -> int:
+    """How many shingles two windows of ``width`` have in common at this Jaccard similarity s: 2s / (1 + s) of them."""
+    return int(np.ceil(width * 2 * similarity / (1 + similarity) - 1e-9))
+
+
+def shared_run(width: int, similarity: float) -> int:
+    """Length of a run of shingles that two similar windows have in common at least.
+
+    Each change inside a window costs four shingles or more, which limits the
+    number of stretches that the shared ones fall into.
+    """
+    shared = least_shared(width, similarity)
+    return max(1, -(-shared // ((width - shared) // (SHINGLE - 1) + 1)))
+
+
+def _run_hashes(hashes: np.ndarray):
+    """A function of (starts, ends) that gives a hash of each stretch, equal for equal stretches anywhere."""
+    powers = np.cumprod(np.full(len(hashes), MIX))
+    back = np.cumprod(np.full(len(hashes), UNMIX))
+    through = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return lambda starts, ends: mixed((through[ends] - through[starts]) * back[starts])
+
+
+def keyed_places(hashes: np.ndarray, width: int, run: int) -> tuple[np.ndarray, ...]:
+    """(key, block, at, until, context): where the keys of a text lie, one row for each key and block.
+
+    ``at`` and ``until`` bound the shingles of the key, from its first to its
+    last place in the block. ``context`` is a hash of every window of ``width``
+    around these.
     """
+    pick = run // 2 + 1
+    length = run - pick + 1
+    lowest = _slide(hashes, pick, np.minimum)
+    padded = np.concatenate([np.zeros(pick - 1, np.uint64), lowest, np.zeros(pick - 1, np.uint64)])
+    at = np.flatnonzero(_slide(padded, pick, np.maximum) == hashes)
+    at = at[at + length <= len(hashes)]
+    of = _run_hashes(hashes)
+    key, block = of(at, at + length), at // BLOCK
+    order = np.lexsort((at, key, block))
+    key, block, at = key[order], block[order], at[order]
+    opens = np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])[: len(at)]
+    last = np.concatenate([opens[1:], [True]])[: len(at)]
+    first, until = at[opens], at[last] + length
+    context = of(np.maximum(0, first + length - width), np.minimum(len(hashes), until - length + width))
+    return key[opens].view(np.int64), block[opens], first, until, context.view(np.int64)
+
+
+def places_of(docs: DataFrame, width: int, run: int) -> DataFrame:
+    """The keyed places of every text that has ``width`` shingles."""
+    names = ["key", "block", "at", "until", "context"]
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns = [[] for _ in range(5)]
+            parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 own = shingles(text)
-                for f in range(FUNCTIONS if len(own) >= width else 0):
-                    hashes = mixed(own, f + 1)
-                    at, left, right = compact_windows(hashes, width)
-                    row = (mixed(hashes[at], f).view(np.int64), np.full(len(at), doc_id), at, np.minimum(left, width), np.minimum(right, width))
-                    for column, values in zip(columns, row):
-                        column.append(values)
-            if columns[0]:
-                yield pd.DataFrame(dict(zip(("key", "doc_id", "at", "left", "right"), map(np.concatenate, columns))))
-
-    return docs.select("doc_id", "text").mapInPandas(found, "key long, doc_id long, at int, left int, right int")
-
-
-def matches(found: DataFrame, width: int) -> DataFrame:
-    """(later, later_block, first, first_block): places in two documents that may hold the same passage."""
-    ends = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    keys = stored(ends, "passage-keys")
-    shared = stored(found.join(keys, "key"), "passage-windows")
-    discard(keys)
-    at_ends = shared.where("doc_id = low or doc_id = high").groupBy("key", "doc_id").agg(
-        F.min(F.struct("at", "left", "right")).alias("end")
-    )
-    ends = at_ends.select("key", F.col("doc_id").alias("end_id"), "end")
-    overlap = F.least("left", "end.left") + F.least("right", "end.right") + 1
-    pairs = shared.join(ends, "key").where((F.col("doc_id") != F.col("end_id")) & (overlap >= width))
-    own = F.struct(F.col("doc_id").alias("id"), F.floor(F.col("at") / BLOCK).cast("int").alias("block"))
-    end = F.struct(F.col("end_id").alias("id"), F.floor(F.col("end.at") / BLOCK).cast("int").alias("block"))
-    ordered = pairs.select(F.greatest(own, end).alias("later"), F.least(own, end).alias("first"))
-    places = stored(
-        ordered.select(
-            F.col("later.id").alias("later"), F.col("later.block").alias("later_block"),
-            F.col("first.id").alias("first"), F.col("first.block").alias("first_block"),
-        ).distinct(),
-        "passage-matches",
-    )
-    discard(shared)
-    return places
+                if len(own) >= width:
+                    places = keyed_places(own, width, run)
+                    parts.append((np.full(len(places[0]), doc_id), *places))
+            if parts:
+                yield pd.DataFrame(dict(zip(["doc_id", *names], map(np.concatenate, zip(*parts)))))
+
+    return docs.select("doc_id", "text").mapInPandas(found, "doc_id long, key long, block int, at int, until int, context long")
 
 
 def fragments(docs: DataFrame, places: DataFrame, margin: int) -> DataFrame:
@@ -169,14 +164,14 @@ def fragments(docs: DataFrame, places: DataFrame, margin: int) -> DataFrame:
 def similar_stretches(later: np.ndarray, first: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
     """Stretches (start, end) of ``later`` made of windows that share enough shingles with ``first``.
 
-    Two windows of equal width with Jaccard similarity s have 2s / (1 + s) of
-    their shingles in common. Stretches begin and end with a shared shingle.
+    Stretches begin and end with a shared shingle, so they can be a few
+    shingles shorter than ``width``.
     """
     if len(later) < width:
         return []
     shared = np.isin(later, first)
     through = np.concatenate([[0], np.cumsum(shared)])
-    good = np.flatnonzero(through[width:] - through[:-width] >= np.ceil(width * 2 * similarity / (1 + similarity) - 1e-9))
+    good = np.flatnonzero(through[width:] - through[:-width] >= least_shared(width, similarity))
     if not len(good):
         return []
     breaks = np.flatnonzero(np.diff(good) > width)
@@ -185,51 +180,129 @@ def similar_stretches(later: np.ndarray, first: np.ndarray, width: int, similari
     return [(int(at[np.searchsorted(at, a)]), int(at[np.searchsorted(at, b) - 1]) + 1) for a, b in runs]
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, start_word, n_words, first_doc_id) for each passage that a document with a smaller doc_id has too.
-
-    Passages of at least ``min_words`` words count, compared by the Jaccard
-    similarity of their five-word shingles, in lower case for A-Z. Changed
-    words at either end of a passage are not part of the result, so
-    ``n_words`` can be a few words less. The document with the smallest doc_id
-    keeps its passage and is named in ``first_doc_id``. Overlapping finds are one passage. Null, empty and short
-    texts have none; repeats within one document are not looked for. Rows that
-    share a doc_id count as one document. Columns other than doc_id and text
-    are not read.
-    """
-    width = min_words - SHINGLE + 1
-    every = stored(windows(docs, width), "passage-all-windows")
-    places = matches(every, width)
-    discard(every)
-    sides = places.select(F.col("later").alias("id"), F.col("later_block").alias("block")).union(
-        places.select("first", "first_block")
-    )
+def verified(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """(doc_id, block, first_doc_id, start, end): the words of ``later`` that ``first`` has too, around the given blocks."""
+    sides = pairs.select(F.col("later").alias("id"), F.col("later_block").alias("block")).union(pairs.select("first", "first_block"))
     pieces = stored(fragments(docs, sides, width), "passage-fragments")
 
     def side(name: str) -> DataFrame:
         return pieces.select(F.col("id").alias(name), F.col("block").alias(f"{name}_block"), F.col("codes").alias(f"{name}_codes"))
 
-    both = places.join(side("later"), ["later", "later_block"]).join(side("first"), ["first", "first_block"])
+    both = pairs.join(side("later"), ["later", "later_block"]).join(side("first"), ["first", "first_block"])
 
-    def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for later, block, first, a, b in batch.itertuples(index=False):
                 offset = max(0, block * BLOCK - width)
                 found = similar_stretches(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), width, similarity)
-                rows += [(later, first, offset + start, offset + end + SHINGLE - 1) for start, end in found]
-            yield pd.DataFrame(rows, columns=["doc_id", "first_doc_id", "start", "end"])
+                rows += [(later, block, first, offset + start, offset + end + SHINGLE - 1) for start, end in found]
+            yield pd.DataFrame(rows, columns=["doc_id", "block", "first_doc_id", "start", "end"])
 
     columns = ["later", "later_block", "first", "later_codes", "first_codes"]
-    spans = both.select(*columns).mapInPandas(verified, "doc_id long, first_doc_id long, start long, end long")
+    spans = both.select(*columns).mapInPandas(compared, "doc_id long, block int, first_doc_id long, start long, end long")
+    found = stored(spans, "passage-spans")
+    discard(pieces)
+    return found
+
+
+def inside(places: DataFrame, spans: DataFrame, how: str, *same: str) -> DataFrame:
+    """A semi or anti join of places with the spans of their block that hold the whole key; columns ``same`` must agree too."""
+    s = spans.select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "block", "start", "end", *same)])
+    agree = F.lit(True)
+    for c in ("doc_id", "block", *same):
+        agree = agree & (F.col(c) == F.col(f"_{c}"))
+    return places.join(s, agree & (F.col("_start") <= F.col("at")) & (F.col("_end") >= F.col("until") + SHINGLE - 1), how)
+
+
+def with_known_text(docs: DataFrame, places: DataFrame, others: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The places whose surroundings are known from the earlier ones of ``others`` taken together.
+
+    Text that not even all of them cover cannot be similar to one of them, so
+    the places left out need no comparison. The work follows the length of
+    the texts, not the number of pairs.
+    """
+    wanted = places.select(F.col("doc_id").alias("id"), "block").distinct()
+    pieces = stored(fragments(docs, wanted.union(others.select("other.doc_id", "other.block")), width), "passage-fragments")
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes = [np.unique(np.frombuffer(c, "<i4")) for c in batch["codes"]]
+            n = [len(c) for c in codes]
+            if n:
+                yield pd.DataFrame({"id": np.repeat(batch["id"], n), "block": np.repeat(batch["block"], n), "code": np.concatenate(codes)})
+
+    codes = stored(pieces.select("id", "block", "codes").mapInPandas(listed, "id long, block int, code int"), "passage-codes")
+    holders = codes.groupBy("code").agg(F.min("id").alias("holder"))
+    known = codes.join(wanted, ["id", "block"]).join(holders, "code").where("holder < id")
+    both = pieces.join(known.groupBy("id", "block").agg(F.collect_list("code").alias("known")), ["id", "block"])
+
+    def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, block, codes, known in zip(batch["id"], batch["block"], batch["codes"], batch["known"]):
+                offset = max(0, block * BLOCK - width)
+                found = similar_stretches(np.frombuffer(codes, "<i4"), np.asarray(known, "<i4"), width, similarity)
+                rows += [(doc_id, block, offset + start, offset + end + SHINGLE - 1) for start, end in found]
+            yield pd.DataFrame(rows, columns=["doc_id", "block", "start", "end"])
+
+    spans = both.mapInPandas(covered, "doc_id long, block int, start long, end long")
+    found = stored(inside(places, spans, "left_semi"), "passage-open-places")
+    discard(codes)
+    discard(pieces)
+    return found
+
+
+def shared_spans(docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The verified spans of every document that an earlier one has too."""
+    every = stored(places_of(docs, width, shared_run(width, similarity)), "passage-places")
+    lowest = F.min(F.struct("doc_id", "block")).alias("low")
+    ends = every.groupBy("key").agg(lowest, F.max("doc_id").alias("high")).where("low.doc_id < high")
+    keys = stored(ends.select("key", F.col("low.doc_id").alias("first_doc_id"), F.col("low.block").alias("first_block")), "passage-keys")
+    shared = stored(every.join(keys, "key"), "passage-shared")
+    discard(every)
+    discard(keys)
+
+    def pairs(places: DataFrame) -> DataFrame:
+        found = places.where("first_doc_id < doc_id").select(
+            F.col("doc_id").alias("later"), F.col("block").alias("later_block"), F.col("first_doc_id").alias("first"), "first_block"
+        )
+        return stored(found.distinct(), "passage-pairs")
+
+    explained = verified(docs, pairs(shared), width, similarity)
+    left = stored(inside(shared.where("first_doc_id < doc_id"), explained, "left_anti", "first_doc_id"), "passage-unexplained")
+    others = stored(
+        shared.join(left.select("key").distinct(), "key", "left_semi").groupBy("key", "context").agg(
+            F.min(F.struct("doc_id", "block")).alias("other")
+        ),
+        "passage-others",
+    )
+    discard(shared)
+    open_ = with_known_text(docs, left, others, width, similarity).select("key", "doc_id", "block")
+    partners = others.select("key", F.col("other.doc_id").alias("first_doc_id"), F.col("other.block").alias("first_block"))
+    return explained.union(verified(docs, pairs(open_.join(partners, "key")), width, similarity))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, start_word, n_words, first_doc_id) for each passage that a document with a smaller doc_id has too.
+
+    Passages of at least ``min_words`` words count, compared by the Jaccard
+    similarity of their five-word shingles, in lower case for A-Z. Changed
+    words at either end of a passage are not part of the result, so
+    ``n_words`` can be a few words less. The document with the smallest doc_id
+    keeps its passage and is named in ``first_doc_id``. Overlapping finds are
+    one passage. Null, empty and short texts have none; repeats within one
+    document are not looked for. Rows that share a doc_id count as one
+    document. Columns other than doc_id and text are not read.
+    """
+    spans = shared_spans(docs, min_words - SHINGLE + 1, similarity).select("doc_id", "first_doc_id", "start", "end")
     in_order = Window.partitionBy("doc_id").orderBy("start", "end", "first_doc_id")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") <= reached, 0).otherwise(1)
     islands = spans.distinct().withColumn("opens", opens).withColumn("island", F.sum("opens").over(in_order))
-    passages = islands.groupBy("doc_id", "island").agg(
+    return islands.groupBy("doc_id", "island").agg(
         F.min("start").alias("start_word"), (F.max("end") - F.min("start")).alias("n_words"), F.min("first_doc_id").alias("first_doc_id")
-    )
-    return passages.select("doc_id", "start_word", "n_words", "first_doc_id")
+    ).drop("island")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:

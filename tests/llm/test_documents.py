@@ -169,6 +169,20 @@ def test_repeated_passages_equal_brute_force(docs):
     assert cut[6] == "" and len(WORD.findall(cut[11])) == 110
 
 
+def numbered_words(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_passage_between_documents_that_share_only_its_halves(spark):
+    """The first and the last document hold every shingle of the passage, far apart; the two in the middle hold it whole."""
+    passage = numbered_words("p", 60)
+    halves = [*numbered_words("a", 40), *passage[:32], *numbered_words("b", 700), *passage[28:], *numbered_words("c", 40)]
+    whole = [[*numbered_words(f"d{i}x", 70), *passage, *numbered_words(f"e{i}x", 70)] for i in range(2)]
+    made = [(i, " ".join(words)) for i, words in enumerate([halves, *whole, halves])]
+    got = rows(passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")))
+    assert [(r.start_word, r.n_words, r.first_doc_id) for r in got.itertuples() if r.doc_id == 2] == [(70, 60, 1)]
+
+
 def test_near_copy_of_the_shortest_length_with_a_changed_end(spark):
     passage = [f"p{i}" for i in range(50)]
     made = [(0, " ".join(passage)), (1, " ".join(["changed", *passage[1:]])), (2, " ".join([*passage[:-3], "changed", *passage[-2:]]))]
