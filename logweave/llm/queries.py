@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
+    bit_sliced_search,
     mixing,
     packing,
     passages,
@@ -71,6 +72,11 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def top_embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 embeddings with the largest inner product with every fiftieth one, in units of 1/256."""
+    return bit_sliced_search.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     judged = quality_rules.judge(documents(spark, root), read_table(spark, root, "labels"))

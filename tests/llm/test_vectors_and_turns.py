@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from logweave.llm.bit_sliced_search import top_products
 from logweave.llm.preferences import format_preferences
 from logweave.llm.vector_search import nearest
 
@@ -43,3 +44,24 @@ def test_shared_turns_become_the_prompt(spark):
     assert [tuple(s) for s in got[1].rejected][1] == ("go away<|im_end|>\n", True)
     assert got[2].rejected == [] and len(got[2].chosen) == 2 and not any(s.trained for s in got[2].chosen)
     assert got[3].prompt == "" and got[3].chosen == []
+
+
+def test_top_products_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(700, 16)) / 4).astype(np.float32)
+    vectors[50:120] = vectors[0]
+    vectors[7] *= 1000
+    vectors[8] = 0
+    odd = [(900, None), (910, []), (920, [float("nan")] * 16), (930, [None] * 16), (940, [1.0, 2.0]), (950, [float("inf")] * 16)]
+    made = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*made, made[3], *odd], "vec_id long, embedding array<float>")
+    got = top_products(table.withColumn("score", F.lit(1)), F.col("vec_id") % 10 == 0).toPandas()
+    whole = np.floor(256 * vectors.astype(float)).astype(int)
+    for q in range(0, 700, 10):
+        scores = whole @ whole[q]
+        want = [i for i in np.lexsort((np.arange(700), -scores)) if i != q][:5]
+        mine = got[got.query_id == q].sort_values("rank")
+        assert mine.vec_id.tolist() == want and mine.score.tolist() == scores[want].tolist()
+    assert set(got.query_id) == set(range(0, 700, 10))
+    assert len(top_products(table.where("vec_id < 3"), F.lit(True)).collect()) == 6
+    assert top_products(table.limit(0), F.lit(True)).count() == 0
