@@ -2,10 +2,10 @@
 
 For every position and letter, the index has one bitmap over a block of
 words: the words with that letter there. A query walks through its own letters
-and keeps four bitmaps: the words that match so far without an error, and those
-that match with one letter replaced, one more or one less. One step of the walk
-takes a few operations on whole bitmaps, shifted by one position for words with
-an additional or a missing letter.
+and keeps three bitmaps: the words that match so far without an error, and those
+that match with one letter replaced or one more. One step of the walk takes a
+few operations on whole bitmaps, shifted by one position for the words with one
+more. A word with one letter less is found the other way round.
 
 Two words that differ by one letter agree in their first or in their last
 half, so each word only walks through the blocks that hold words with an equal
@@ -19,82 +19,81 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.bit_sliced_search import ALL, bitmaps
 from logweave.session import stored
 
 LETTERS = r"[A-Za-z\u00C0-\u00FF]+"
-BLOCK_WORDS = 4096
+BLOCK_LETTERS = 1 << 14
 QUERIES = 256
 
 
+def ascii_lower(word: str) -> Column:
+    """The word with A-Z in lower case and all else unchanged. Most words have no capital and skip the slow translation."""
+    changed = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.lower(word) == F.col(word), F.col(word)).otherwise(changed)
+
+
 def word_counts(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
     """(word, n): the runs of letters in all texts, with A-Z in lower case, that are long and frequent enough."""
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = docs.select(F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(0))).alias("word"))
-    return words.where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
-
-
-def position_index(words: list[str]) -> tuple[dict[tuple[int, str], np.ndarray], dict[int, np.ndarray], np.ndarray]:
-    """Bitmaps of the words with a letter at a position and of those with a length, and an empty bitmap."""
-    letters, lengths = defaultdict(list), defaultdict(list)
-    for i, word in enumerate(words):
-        lengths[len(word)].append(i)
-        for at in enumerate(word):
-            letters[at].append(i)
-
-    def bitmap(rows: list[int]) -> np.ndarray:
-        found = np.zeros(len(words), bool)
-        found[rows] = True
-        return bitmaps(found)
-
-    return {k: bitmap(v) for k, v in letters.items()}, {k: bitmap(v) for k, v in lengths.items()}, bitmap([])
-
-
-def one_error(queries: list[str], letters: dict, lengths: dict, none: np.ndarray) -> np.ndarray:
-    """For queries of equal length, the bitmaps of the words that differ by exactly one letter."""
-    m = len(queries[0])
-    at = lambda place: np.stack([letters.get((place, q[i]), none) for q in queries])
-    exact = np.full((len(queries), len(none)), ALL)
-    replaced, longer, shorter = (np.zeros_like(exact) for _ in range(3))
-    for i in range(m):
-        here = at(i)
-        shorter = (shorter & at(i - 1) if i else shorter) | exact
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
+    return words.where(F.length("word") >= min_letters).groupBy(ascii_lower("word").alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+
+
+def position_index(letters: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+    """Bitmaps (position, letter, words) of the words with a letter at a position."""
+    return np.stack([bitmaps((letters == letter).T) for letter in alphabet], axis=1)
+
+
+def one_error(queries: np.ndarray, index: np.ndarray, words: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """For queries of h letters each, the bitmaps of the words of h or h + 1 letters that have one other or one more.
+
+    ``queries`` holds places in the alphabet, ``words`` is the bitmap of all words and ``longer`` of those with h + 1 letters.
+    """
+    exact = np.full((len(queries), len(words)), ALL)
+    replaced, added = np.zeros_like(exact), np.zeros_like(exact)
+    for i, letter in enumerate(queries.T):
+        here = index[i, letter]
+        added = (added | exact) & index[i + 1, letter]
         replaced = (replaced & here) | (exact & ~here)
-        longer = (longer | exact) & at(i + 1)
-        exact = exact & here
-    same, more, less = (lengths.get(n, none) for n in (m, m + 1, m - 1))
-    return (replaced & same) | ((longer | exact) & more) | (shorter & less)
+        exact &= here
+    return (replaced & words & ~longer) | ((added | exact) & longer)
+
+
+def set_bits(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place) of every bit that is set in rows of bitmaps."""
+    row, word = np.nonzero(found)
+    at, bit = np.nonzero(np.unpackbits(found[row, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    return row[at], word[at] * 64 + bit
 
 
 def near_in_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """(word, n_near, near, near_n): the near words of all rows among the indexed ones.
+    """(word, n_near, near, near_n): the near words of all rows, found among the indexed ones.
 
-    All words have length h or h + 1. A pair counts where its half is the key
-    of both rows, and where both halves agree, only for the first one.
+    All words have h or h + 1 letters. A pair counts where its half is the key
+    of both rows, and where both halves agree, only for the first one. Only
+    words of h letters ask; a longer word that they find is near in return.
     """
-    rows = rows.reset_index(drop=True)
     h, words = int(rows["h"].iat[0]), rows["word"].to_numpy(object)
+    letters = words.astype(f"U{h + 1}").view("<u4").reshape(len(words), h + 1)
     key, start = (pd.factorize(rows[c])[0] for c in ("half", "start"))
-    first, count = rows["first"].to_numpy(bool), rows["n"].to_numpy()
+    first, count, longer = rows["first"].to_numpy(bool), rows["n"].to_numpy(), letters[:, h] > 0
     held = np.flatnonzero(rows["indexed"])
-    index = position_index(words[held].tolist())
-    lengths = rows["word"].str.len().to_numpy()
     asks, finds = [], []
-    for length in (h, h + 1):
-        alike = np.flatnonzero(lengths == length)
-        for at in range(0, len(alike), QUERIES):
-            some = alike[at : at + QUERIES]
-            near = one_error(words[some].tolist(), *index)
-            q, w = np.nonzero(np.unpackbits(near.view(np.uint8), axis=1, bitorder="little"))
-            asks.append(some[q])
-            finds.append(held[w])
+    alphabet = np.unique(letters)
+    index = position_index(letters[held], alphabet)
+    for at in range(0, len(words), QUERIES):
+        some = at + np.flatnonzero(~longer[at : at + QUERIES])
+        q, w = set_bits(one_error(np.searchsorted(alphabet, letters[some, :h]), index, bitmaps(held >= 0), bitmaps(longer[held])))
+        asks.append(some[q])
+        finds.append(held[w])
     ask, find = np.concatenate(asks), np.concatenate(finds)
-    counts = (first[ask] == first[find]) & (key[ask] == key[find]) & (np.minimum(lengths[ask], lengths[find]) == h)
-    counts &= first[ask] | (start[ask] != start[find])
+    counts = (first[ask] == first[find]) & (key[ask] == key[find]) & (first[ask] | (start[ask] != start[find]))
     ask, find = ask[counts], find[counts]
+    back = longer[find]
+    ask, find = np.concatenate([ask, find[back]]), np.concatenate([find, ask[back]])
     pairs = pd.DataFrame({"ask": ask, "near": words[find], "near_n": count[find]}).sort_values(["near_n", "near"], ascending=[False, True])
     best = pairs.groupby("ask").agg(n_near=("near", "size"), near=("near", "first"), near_n=("near_n", "first"))
     return best.assign(word=words[best.index])[["word", "n_near", "near", "near_n"]]
@@ -105,7 +104,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     Words of lengths h and h + 1 that differ by one letter share their first
     ``h div 2`` or their last ``h - h div 2`` letters. For each h, these keys
-    are dealt into blocks of about ``BLOCK_WORDS`` words. Where one key holds
+    are dealt into blocks of about ``BLOCK_LETTERS`` letters. Where one key holds
     far more, its block is indexed in parts, each of them searched for all
     words of the block, so no task holds more than one part's index.
     """
@@ -113,9 +112,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         struct(h, true as first, left(word, h div 2) as half),
         struct(h, false as first, right(word, h - h div 2) as half)))), k -> k.h > 0)""")
     keyed = vocabulary.select("word", "n", F.explode(halves).alias("k")).select("word", "n", "k.*")
-    blocks = keyed.groupBy("h").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("blocks"))
+    groups = lambda size: F.least(F.count("*"), F.ceil(F.count("*") * (F.col("h") + 1) / size))
+    blocks = keyed.groupBy("h").agg(groups(BLOCK_LETTERS).alias("blocks"))
     dealt = stored(keyed.join(blocks, "h").withColumn("block", F.expr("pmod(xxhash64(first, half), blocks)")), "spelling-keys")
-    parts = dealt.groupBy("h", "block").agg(F.ceil(F.count("*") / (4 * BLOCK_WORDS)).alias("parts"))
+    parts = dealt.groupBy("h", "block").agg(groups(4 * BLOCK_LETTERS).alias("parts"))
     spread = dealt.join(parts, ["h", "block"]).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).select(
         "h", "block", "part", "word", "n", "first", "half", F.expr("left(word, h div 2)").alias("start"),
         (F.expr("pmod(xxhash64(word), parts)") == F.col("part")).alias("indexed"),

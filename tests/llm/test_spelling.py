@@ -18,10 +18,10 @@ def near(a: str, b: str) -> bool:
     return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
-@pytest.mark.parametrize("block_words", [4096, 8])
-def test_variants_equal_all_pairs(spark, monkeypatch, block_words):
+@pytest.mark.parametrize("block_letters", [1 << 14, 256])
+def test_variants_equal_all_pairs(spark, monkeypatch, block_letters):
     """Made-up words over three letters, so that many are near, with repeated letters and shared halves."""
-    monkeypatch.setattr(spelling, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(spelling, "BLOCK_LETTERS", block_letters)
     rng = np.random.default_rng(11)
     words = {"".join(rng.choice(list("abé"), rng.integers(5, 10))) for _ in range(350)} | {"aaaaaaaa", "aaaaaaaaa"}
     texts = [f"{w.upper() if i % 9 == 0 else w}{'-. 1'[i % 4]}" * int(10 ** rng.integers(0, 4) * rng.integers(1, 4)) for i, w in enumerate(sorted(words))]
