@@ -35,6 +35,9 @@ ERROR_REASONS = ["no_host", "no_timestamp", "no_request", "short_request", "shor
 TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss Z"
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
+# What follows the status in the combined format: byte count, quoted referrer and quoted agent, up to the end of the line.
+COMBINED_TAIL = r'(?s)^([^ ]+) "[^"]*" "(.*)"\z'
+
 # An optionally signed run of ASCII digits and nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
@@ -108,22 +111,28 @@ def classify_lines(df: DataFrame, line: str = "line", keep: list[str] | None = N
     Returns ``keep`` (default: every input column except ``line``) plus
     ``line`` (the text minus one trailing carriage return), ``host``, ``ts``,
     ``method``, ``resource``, ``status``, ``bytes``, ``legacy_bytes``,
-    ``offset`` and ``error``. ``error`` is null for valid lines; for corrupt
-    lines the parsed columns are null.
+    ``offset``, ``agent``, ``agent_bytes`` and ``error``. ``error`` is null for
+    valid lines; for corrupt lines the parsed columns are null. ``agent`` is
+    null where a line names none, and ``agent_bytes`` is the byte count that
+    stands before the referrer, or ``bytes`` where there is no agent.
     """
     keep = [name for name in df.columns if name != line] if keep is None else keep
     c = F.col
     has_tail = c("_p_tsp") > 0
     legacy_text = F.expr("substring(_p_bytes, 1, length(_p_bytes) - 1)")
+    combined = has_tail & c("_p_bytes").rlike(COMBINED_TAIL)
+    plain_bytes = F.when(has_tail, _integer_or_zero(c("_p_bytes"), "bigint")).otherwise(F.lit(0).cast("bigint"))
     parsed = {
         "host": F.expr("substring(_p_line, 1, _p_sp - 1)"),
         "ts": c("_p_ts"),
         "method": F.substring_index(c("_p_request"), " ", 1),
         "resource": F.substring_index(F.expr("substring(_p_request, _p_rsp + 1)"), " ", 1),
         "status": F.when(has_tail, _integer_or_zero(c("_p_status"), "int")).otherwise(F.lit(0)),
-        "bytes": F.when(has_tail, _integer_or_zero(c("_p_bytes"), "bigint")).otherwise(F.lit(0).cast("bigint")),
+        "bytes": plain_bytes,
         "legacy_bytes": F.when(has_tail, _integer_or_zero(legacy_text, "int")).otherwise(F.lit(0)),
         "offset": F.substring(c("_p_time"), -5, 5),
+        "agent": F.when(combined, F.regexp_extract("_p_bytes", COMBINED_TAIL, 2)),
+        "agent_bytes": F.when(combined, _integer_or_zero(F.substring_index("_p_bytes", " ", 1), "bigint")).otherwise(plain_bytes),
     }
     # The parse is a chain of positions, each found in the text the previous
     # one cut. A filter on ``error`` would be pushed below the chain and

@@ -18,6 +18,12 @@ def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_k_per_group(df: DataFrame, group: str, measure: str, key: str, k: int) -> DataFrame:
+    """As ``top_k``, but within each value of ``group``. Every task cuts its rows down to k a group before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.col(measure).desc(), F.col(key).asc()))
+    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def earliest_peak(n: str, second: str) -> Column:
     """Aggregate: the earliest ``second`` (a timestamp) among those with the largest count ``n``.
 
