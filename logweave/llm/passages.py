@@ -1,21 +1,25 @@
-"""Near-duplicate passages across documents by the runs of words that they must share.
-
-A text is a sequence of five-word shingles. Two similar passages differ in few
-places, so one of the stretches between these is a run of a known length that
-both hold word for word. The smallest hash among the first half of that run
-marks the same place in both documents, and the shingles from there to the end
-of the shortest such run are its key. Similar passages therefore always have a
-key in common, and unrelated texts rarely do.
-
-Every place is compared with the smallest document that has its key, and the
-text around it verified, shingle by shingle. Places which that leaves
-unexplained are compared with all earlier documents that have the key, once
-for each different surrounding text, so that copies add no comparisons.
+"""Near-duplicate passages across documents by compact windows.
+
+A text is a sequence of five-word shingles, hashed under several functions.
+For one function, a Cartesian tree over the smallest hashes gives compact
+windows: stretches within which every passage that contains a certain place has
+the same min-hash. Where the windows of two functions overlap, all passages
+share two min-hashes, and these are the key of that stretch. Passages that
+two documents have in common give both of them the same keys there, while a
+common phrase alone rarely does.
+
+Stretches with equal key and equal text are repeats as they stand. Of each
+different text, one stands for all its copies: it is compared, shingle by
+shingle, with the smallest document that has the key. What that leaves
+unexplained asks for the rarest of its shingles, of which every similar passage
+must hold one, and is compared with the documents that do. So copies add no
+comparisons, and their number follows the number of different texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +36,7 @@ BLOCK = 256
 KEPT_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
+FUNCTIONS = 4
 
 
 class WordHashes(dict):
@@ -83,14 +88,42 @@ def least_shared(width: int, similarity: float) -> int:
     return int(np.ceil(width * 2 * similarity / (1 + similarity) - 1e-9))
 
 
-def shared_run(width: int, similarity: float) -> int:
-    """Length of a run of shingles that two similar windows have in common at least.
+def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, hash): from which start on the passages of ``width`` shingles have which min-hash.
 
-    Each change inside a window costs four shingles or more, which limits the
-    number of stretches that the shared ones fall into.
+    Only a minimum of such a passage can have a stretch this wide, about two
+    for each ``width`` shingles. A Cartesian tree over these tells how far to
+    the left each of them stays the smallest.
     """
-    shared = least_shared(width, similarity)
-    return max(1, -(-shared // ((width - shared) // (SHINGLE - 1) + 1)))
+    lowest = _slide(hashes, width, np.minimum)
+    padded = np.concatenate([np.zeros(width - 1, np.uint64), lowest, np.zeros(width - 1, np.uint64)])
+    at = np.flatnonzero(_slide(padded, width, np.maximum) == hashes)
+    values, places, left, open_ = hashes[at].tolist(), at.tolist(), [0] * len(at), []
+    for i, value in enumerate(values):
+        while open_ and values[open_[-1]] > value:
+            open_.pop()
+        if open_:
+            left[i] = places[open_[-1]] + 1
+        open_.append(i)
+    return np.maximum(left, at - width + 1), hashes[at]
+
+
+def keyed_stretches(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """(key, start, last, context): where passages of ``width`` shingles that share two min-hashes start, from the first to the last.
+
+    ``context`` is a hash of all their text. Functions are taken in twos.
+    """
+    of, n, parts = _run_hashes(hashes), len(hashes) - width + 1, []
+    for f in range(0, FUNCTIONS, 2):
+        (a, a_hash), (b, b_hash) = (compact_windows(mixed(hashes, f + i + 1), width) for i in range(2))
+        start = np.union1d(a, b)
+        start = start[start < n]
+        key = mixed(a_hash[np.searchsorted(a, start, "right") - 1] * MIX + b_hash[np.searchsorted(b, start, "right") - 1], f)
+        changes = np.concatenate([[True], key[1:] != key[:-1]])
+        key, start = key[changes], start[changes]
+        last = np.append(start[1:], n) - 1
+        parts.append((key.view(np.int64), start, last, of(start, last + width).view(np.int64)))
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _run_hashes(hashes: np.ndarray):
@@ -101,33 +134,9 @@ def _run_hashes(hashes: np.ndarray):
     return lambda starts, ends: mixed((through[ends] - through[starts]) * back[starts])
 
 
-def keyed_places(hashes: np.ndarray, width: int, run: int) -> tuple[np.ndarray, ...]:
-    """(key, block, at, until, context): where the keys of a text lie, one row for each key and block.
-
-    ``at`` and ``until`` bound the shingles of the key, from its first to its
-    last place in the block. ``context`` is a hash of every window of ``width``
-    around these.
-    """
-    pick = run // 2 + 1
-    length = run - pick + 1
-    lowest = _slide(hashes, pick, np.minimum)
-    padded = np.concatenate([np.zeros(pick - 1, np.uint64), lowest, np.zeros(pick - 1, np.uint64)])
-    at = np.flatnonzero(_slide(padded, pick, np.maximum) == hashes)
-    at = at[at + length <= len(hashes)]
-    of = _run_hashes(hashes)
-    key, block = of(at, at + length), at // BLOCK
-    order = np.lexsort((at, key, block))
-    key, block, at = key[order], block[order], at[order]
-    opens = np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])[: len(at)]
-    last = np.concatenate([opens[1:], [True]])[: len(at)]
-    first, until = at[opens], at[last] + length
-    context = of(np.maximum(0, first + length - width), np.minimum(len(hashes), until - length + width))
-    return key[opens].view(np.int64), block[opens], first, until, context.view(np.int64)
-
-
-def places_of(docs: DataFrame, width: int, run: int) -> DataFrame:
-    """The keyed places of every text that has ``width`` shingles."""
-    names = ["key", "block", "at", "until", "context"]
+def stretches_of(docs: DataFrame, width: int) -> DataFrame:
+    """The keyed stretches of every text that has ``width`` shingles, with the block of their start."""
+    names = ["key", "start", "last", "context"]
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,12 +144,15 @@ def places_of(docs: DataFrame, width: int, run: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 own = shingles(text)
                 if len(own) >= width:
-                    places = keyed_places(own, width, run)
-                    parts.append((np.full(len(places[0]), doc_id), *places))
+                    stretches = keyed_stretches(own, width)
+                    parts.append((np.full(len(stretches[0]), doc_id), *stretches))
             if parts:
-                yield pd.DataFrame(dict(zip(["doc_id", *names], map(np.concatenate, zip(*parts)))))
+                out = pd.DataFrame(dict(zip(["doc_id", *names], map(np.concatenate, zip(*parts)))))
+                yield out.assign(block=out["start"] // BLOCK)[["doc_id", "block", *names]]
 
-    return docs.select("doc_id", "text").mapInPandas(found, "doc_id long, key long, block int, at int, until int, context long")
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(
+        found, "doc_id long, block int, key long, start int, last int, context long"
+    )
 
 
 def fragments(docs: DataFrame, places: DataFrame, margin: int) -> DataFrame:
@@ -190,7 +202,7 @@ def verified(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -
 
     both = pairs.join(side("later"), ["later", "later_block"]).join(side("first"), ["first", "first_block"])
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for later, block, first, a, b in batch.itertuples(index=False):
@@ -200,30 +212,31 @@ def verified(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -
             yield pd.DataFrame(rows, columns=["doc_id", "block", "first_doc_id", "start", "end"])
 
     columns = ["later", "later_block", "first", "later_codes", "first_codes"]
-    spans = both.select(*columns).mapInPandas(compared, "doc_id long, block int, first_doc_id long, start long, end long")
+    spans = both.select(*columns).mapInPandas(judged, "doc_id long, block int, first_doc_id long, start long, end long")
     found = stored(spans, "passage-spans")
     discard(pieces)
     return found
 
 
-def inside(places: DataFrame, spans: DataFrame, how: str, *same: str) -> DataFrame:
-    """A semi or anti join of places with the spans of their block that hold the whole key; columns ``same`` must agree too."""
-    s = spans.select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "block", "start", "end", *same)])
-    agree = F.lit(True)
-    for c in ("doc_id", "block", *same):
-        agree = agree & (F.col(c) == F.col(f"_{c}"))
-    return places.join(s, agree & (F.col("_start") <= F.col("at")) & (F.col("_end") >= F.col("until") + SHINGLE - 1), how)
+def touched(places: DataFrame, spans: DataFrame, how: str, width: int, similarity: float) -> DataFrame:
+    """A semi or anti join of places with the spans of their block that hold a passage starting there."""
+    s = spans.select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "block", "start", "end")])
+    common = F.least(F.col("_end") - SHINGLE + 1, F.col("last") + width) - F.greatest("_start", "start")
+    same = (F.col("doc_id") == F.col("_doc_id")) & (F.col("block") == F.col("_block"))
+    return places.join(s, same & (common >= least_shared(width, similarity)), how)
 
 
-def with_known_text(docs: DataFrame, places: DataFrame, others: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The places whose surroundings are known from the earlier ones of ``others`` taken together.
+def rare_shingles(docs: DataFrame, places: DataFrame, others: DataFrame, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """What a document must hold to be similar to a place: (doc_id, block, start, last, code), and (code, first, first_block, nth, holders).
 
-    Text that not even all of them cover cannot be similar to one of them, so
-    the places left out need no comparison. The work follows the length of
-    the texts, not the number of pairs.
+    A similar passage lacks so few of the shingles that it has at least one of
+    the ``lacking + 1`` rarest. Those that no earlier document among
+    ``others`` holds are the rarest of all, so a passage with too many of
+    them asks for nothing. Holders are numbered in the order of their ids.
     """
-    wanted = places.select(F.col("doc_id").alias("id"), "block").distinct()
-    pieces = stored(fragments(docs, wanted.union(others.select("other.doc_id", "other.block")), width), "passage-fragments")
+    lacking = width - least_shared(width, similarity)
+    wanted = places.groupBy(F.col("doc_id").alias("id"), "block").agg(F.collect_set(F.struct("start", "last")).alias("open"))
+    pieces = stored(fragments(docs, wanted.select("id", "block").union(others.select("doc_id", "block")), width), "passage-fragments")
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -233,54 +246,77 @@ def with_known_text(docs: DataFrame, places: DataFrame, others: DataFrame, width
                 yield pd.DataFrame({"id": np.repeat(batch["id"], n), "block": np.repeat(batch["block"], n), "code": np.concatenate(codes)})
 
     codes = stored(pieces.select("id", "block", "codes").mapInPandas(listed, "id long, block int, code int"), "passage-codes")
-    holders = codes.groupBy("code").agg(F.min("id").alias("holder"))
-    known = codes.join(wanted, ["id", "block"]).join(holders, "code").where("holder < id")
-    both = pieces.join(known.groupBy("id", "block").agg(F.collect_list("code").alias("known")), ["id", "block"])
+    counts = codes.groupBy("code").agg(F.min("id").alias("lowest"), F.count("*").alias("n"))
+    known = codes.join(wanted.select("id", "block"), ["id", "block"]).join(counts, "code").where("lowest < id")
+    lists = known.groupBy("id", "block").agg(F.sort_array(F.collect_list(F.struct("code", "n"))).alias("known"))
+    both = pieces.join(wanted, ["id", "block"]).join(lists, ["id", "block"]).select(
+        "id", "block", "codes", F.col("known.code").alias("code"), F.col("known.n").alias("n"),
+        F.col("open.start").alias("start"), F.col("open.last").alias("last"),
+    )
 
-    def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, block, codes, known in zip(batch["id"], batch["block"], batch["codes"], batch["known"]):
-                offset = max(0, block * BLOCK - width)
-                found = similar_stretches(np.frombuffer(codes, "<i4"), np.asarray(known, "<i4"), width, similarity)
-                rows += [(doc_id, block, offset + start, offset + end + SHINGLE - 1) for start, end in found]
-            yield pd.DataFrame(rows, columns=["doc_id", "block", "start", "end"])
-
-    spans = both.mapInPandas(covered, "doc_id long, block int, start long, end long")
-    found = stored(inside(places, spans, "left_semi"), "passage-open-places")
+            for doc_id, block, own, code, n, starts, lasts in batch.itertuples(index=False):
+                own, offset = np.frombuffer(own, "<i4"), max(0, block * BLOCK - width)
+                at = np.minimum(np.searchsorted(code, own), len(code) - 1)
+                held = np.where(code[at] == own, n[at], 0)
+                passages = np.lib.stride_tricks.sliding_window_view(held, width)
+                for start, last in zip(starts, lasts):
+                    some = passages[start - offset : last - offset + 1]
+                    few = np.argpartition(some, lacking, axis=1)[:, : lacking + 1]
+                    found = np.take_along_axis(some, few, axis=1)
+                    asked = own[(few + np.arange(start - offset, start - offset + len(some))[:, None])[found > 0]]
+                    rows += [(doc_id, block, start, last, c) for c in np.unique(asked)]
+            yield pd.DataFrame(rows, columns=["doc_id", "block", "start", "last", "code"])
+
+    asked = stored(both.mapInPandas(rarest, "doc_id long, block int, start int, last int, code int"), "passage-asked")
+    of_code = Window.partitionBy("code")
+    holders = codes.join(asked.select("code").distinct(), "code", "left_semi").select(
+        "code", F.col("id").alias("first"), F.col("block").alias("first_block"),
+        F.row_number().over(of_code.orderBy("id", "block")).alias("nth"), F.count("*").over(of_code).alias("holders"),
+    )
+    holders = stored(holders, "passage-holders")
     discard(codes)
     discard(pieces)
-    return found
+    return asked, holders
 
 
 def shared_spans(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The verified spans of every document that an earlier one has too."""
-    every = stored(places_of(docs, width, shared_run(width, similarity)), "passage-places")
-    lowest = F.min(F.struct("doc_id", "block")).alias("low")
-    ends = every.groupBy("key").agg(lowest, F.max("doc_id").alias("high")).where("low.doc_id < high")
-    keys = stored(ends.select("key", F.col("low.doc_id").alias("first_doc_id"), F.col("low.block").alias("first_block")), "passage-keys")
-    shared = stored(every.join(keys, "key"), "passage-shared")
+    """(doc_id, first_doc_id, start, end): the words of every document that an earlier one has too."""
+    every = stored(stretches_of(docs, width), "passage-stretches")
+    in_two = every.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stored(every.join(in_two.select("key"), "key"), "passage-shared")
     discard(every)
-    discard(keys)
+    own = F.min(F.struct("doc_id", "start", "last", "block")).alias("own")
+    texts = stored(shared.groupBy("key", "context").agg(own).select("key", "context", "own.*"), "passage-texts")
+    copies = shared.join(texts.select("key", "context", F.col("doc_id").alias("first_doc_id")), ["key", "context"]).where("first_doc_id < doc_id")
+    end = (F.col("last") + width + SHINGLE - 1).cast("long").alias("end")
+    found = [stored(copies.select("doc_id", "block", "first_doc_id", F.col("start").cast("long"), end), "passage-copies")]
+    discard(shared)
 
-    def pairs(places: DataFrame) -> DataFrame:
-        found = places.where("first_doc_id < doc_id").select(
-            F.col("doc_id").alias("later"), F.col("block").alias("later_block"), F.col("first_doc_id").alias("first"), "first_block"
+    def compared(places: DataFrame, partners: DataFrame, by: str) -> DataFrame:
+        """Verify places with the earlier partners (first, first_block) that agree in ``by``; returns the places that stay unexplained."""
+        pairs = places.join(partners, by).where("first < doc_id").select(
+            F.col("doc_id").alias("later"), F.col("block").alias("later_block"), "first", "first_block"
         )
-        return stored(found.distinct(), "passage-pairs")
-
-    explained = verified(docs, pairs(shared), width, similarity)
-    left = stored(inside(shared.where("first_doc_id < doc_id"), explained, "left_anti", "first_doc_id"), "passage-unexplained")
-    others = stored(
-        shared.join(left.select("key").distinct(), "key", "left_semi").groupBy("key", "context").agg(
-            F.min(F.struct("doc_id", "block")).alias("other")
-        ),
-        "passage-others",
+        pairs = stored(pairs.distinct(), "passage-pairs")
+        found.append(verified(docs, pairs, width, similarity))
+        discard(pairs)
+        return touched(places, found[-1], "left_anti", width, similarity)
+
+    lowest = texts.groupBy("key").agg(F.min(F.struct("doc_id", "start", "block")).alias("low")).select(
+        "key", F.col("low.doc_id").alias("first"), F.col("low.block").alias("first_block")
     )
-    discard(shared)
-    open_ = with_known_text(docs, left, others, width, similarity).select("key", "doc_id", "block")
-    partners = others.select("key", F.col("other.doc_id").alias("first_doc_id"), F.col("other.block").alias("first_block"))
-    return explained.union(verified(docs, pairs(open_.join(partners, "key")), width, similarity))
+    left = touched(compared(texts, lowest, "key"), found[0], "left_anti", width, similarity)
+    left = stored(left.join(lowest, "key").where("first < doc_id").select(*texts.columns), "passage-unexplained")
+    others = texts.join(left.select("key").distinct(), "key", "left_semi")
+    places, holders = rare_shingles(docs, left, others, width, similarity)
+    places, below = places.join(holders.where("nth = 1").select("code", "holders"), "code"), 1
+    while not (places := stored(places.where(F.col("holders") >= below), "passage-unexplained")).isEmpty():
+        places = compared(places, holders.where(F.col("nth").between(below, 8 * below - 1)).select("code", "first", "first_block"), "code")
+        below *= 8
+    return reduce(DataFrame.union, found).select("doc_id", "first_doc_id", "start", "end")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
