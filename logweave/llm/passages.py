@@ -121,6 +121,10 @@ def keyed_stretches(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         key = mixed(a_hash[np.searchsorted(a, start, "right") - 1] * MIX + b_hash[np.searchsorted(b, start, "right") - 1], f)
         changes = np.concatenate([[True], key[1:] != key[:-1]])
         key, start = key[changes], start[changes]
+        # Text that repeats itself keeps its min-hashes for long; such a stretch is cut.
+        cuts = -(-np.diff(start, append=n) // width)
+        nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        key, start = np.repeat(key, cuts), np.repeat(start, cuts) + nth * width
         last = np.append(start[1:], n) - 1
         parts.append((key.view(np.int64), start, last, of(start, last + width).view(np.int64)))
     return tuple(map(np.concatenate, zip(*parts)))

@@ -217,3 +217,11 @@ def test_quality_scores_on_held_out_texts(spark):
     assert got.score.between(0, 1).all() and got.score[1000] == got.score[1001]
     only = quality_model.score_quality(more, table.limit(0), F.lit(True))
     assert only.select("score").distinct().collect()[0][0] == pytest.approx(0.5)
+
+
+def test_long_stretches_of_one_repeated_line(spark):
+    """The line goes on for many blocks, between other words and for a different time in each document."""
+    line = " ".join(f"l{i}" for i in range(9))
+    made = [(i, " ".join([*numbered_words(f"a{i}x", 30 * i), *[line] * (100 + i), *numbered_words(f"b{i}x", 60)])) for i in range(3)]
+    got = rows(passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")))
+    assert [(r.doc_id, r.start_word, r.n_words) for r in got.sort_values("doc_id").itertuples()] == [(1, 30, 909), (2, 60, 918)]
