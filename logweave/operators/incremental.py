@@ -1,4 +1,4 @@
-"""Incremental loads that can be rerun: request tables and a daily count table.
+"""Incremental loads that can be rerun: request tables, repairs of quarantined lines and a daily count table.
 
 Each run works on some delivered lines (for example those collected in one
 time range) and has a run id. Everything a run adds is written to its own
@@ -18,6 +18,8 @@ reads the table it replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -104,3 +106,36 @@ def daily_table(spark: SparkSession, deltas_path: str) -> DataFrame:
     """The daily count table: every run's per-day count, summed."""
     deltas = spark.read.parquet(deltas_path)
     return deltas.groupBy("day").agg(F.sum("requests").cast("bigint").alias("requests"))
+
+
+def replay_repairs(
+    spark: SparkSession, repairs: DataFrame, requests_path: str, quarantine_path: str, run_id: str, added: Callable[[], None] = lambda: None
+) -> None:
+    """Parse repaired lines (line_id, line) again and move those now valid from the quarantine to the requests table.
+
+    Repairs of lines that are not in the quarantine change nothing; of several
+    valid ones for a line, the first in the order of their values counts. The
+    requests are written first, to this run's partition, and the quarantine
+    second. After a stop between the two, for which ``added`` is called, a rerun
+    finds the lines still quarantined, writes the same requests again and
+    removes them. A rerun of a finished run changes nothing.
+    """
+    classified = ingest.classified_rows(spark.createDataFrame([], "line_id bigint, server string, collected_at timestamp, line string"))
+    request_schema, held_schema = (classified.select(*c).schema for c in (ingest.REQUEST_COLUMNS, ingest.QUARANTINE_COLUMNS))
+    held = _existing(spark, quarantine_path, held_schema)
+    lines = repairs.select("line_id", "line").join(held.select("line_id", "server").distinct(), "line_id")
+    valid = ingest.classified_rows(lines.withColumn("collected_at", F.lit(None).cast("timestamp"))).where("error is null")
+    row = F.min(F.struct(*ingest.REQUEST_COLUMNS[1:])).alias("row")
+    recovered = valid.groupBy("line_id").agg(row).select("line_id", "row.*").checkpoint(eager=True)
+    if recovered.isEmpty():
+        return
+    earlier = _existing(spark, requests_path, request_schema).where(F.col(RUN) == run_id).drop(RUN)
+    both = recovered.union(earlier.join(recovered, "line_id", "left_anti")).checkpoint(eager=True)
+    write_run(both, requests_path, run_id)
+    added()
+    runs = held.join(recovered, "line_id", "left_semi").select(RUN).distinct().checkpoint(eager=True)
+    kept = held.join(runs, RUN, "left_semi").join(recovered, "line_id", "left_anti").select(*held.columns).checkpoint(eager=True)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(quarantine_path)
+    # Partitions of which nothing is left are not among the written ones.
+    for emptied in runs.join(kept, RUN, "left_anti").collect():
+        kept.limit(0).drop(RUN).write.mode("overwrite").parquet(f"{quarantine_path}/{RUN}={emptied[RUN]}")

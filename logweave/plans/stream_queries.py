@@ -16,14 +16,16 @@ outputs read back as batch DataFrames.
 from __future__ import annotations
 
 import os
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators import incremental
 from logweave.operators import words as word_ops
+from logweave.operators.ranking import top_k_per_group
 from logweave.plans import log_job
 from logweave.session import fresh_dir, use_utc
 from logweave.sources import exports, tables
@@ -136,10 +138,14 @@ def _single(spark, root, name, analysis, batches, finalize=False) -> DataFrame:
     return _output(spark, job, name, _schema_of(spark, job, analysis))
 
 
+def _classified(spark: SparkSession, job: LogStreamJob) -> DataFrame:
+    return spark.read.schema(ingest.CLASSIFIED_SCHEMA).parquet(job.classified).select(*ingest.CLASSIFIED_SCHEMA.names)
+
+
 def stream_log_ingest(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Classified rows, one per distinct line_id, written by the streaming ingest."""
     job = run_log_stream(spark, tables.access_log(spark, root), fresh_dir(spark, "stream_log_ingest"), {}, batches)
-    return spark.read.parquet(job.classified)
+    return _classified(spark, job)
 
 
 def stream_requests_per_day(
@@ -179,6 +185,44 @@ def stream_finalize(
     return _single(spark, root, "requests_per_day", lambda rows: windows.requests_per_day(rows, delay), batches, True)
 
 
+def stream_status_counts_per_day(
+    spark: SparkSession, root: str, delay: str = "5 days", batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Requests per day and status, with every day emitted once the end of input is signalled."""
+    return _single(spark, root, "status_counts", lambda rows: windows.status_counts(rows, delay), batches, True)
+
+
+TOP_HOSTS_SCHEMA = "day date, rank int, host string, requests bigint"
+
+
+def stream_top_hosts_per_day(
+    spark: SparkSession, root: str, k: int = 20, delay: str = "5 days", batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """The k busiest hosts of each day, ranked once, when the day closes.
+
+    The state has one row for each host of an open day. A micro-batch that
+    closes a day ranks its hosts, and only the first k are written.
+    """
+    name = "top_hosts"
+    job, n = prepare_log_job(spark, tables.access_log(spark, root), fresh_dir(spark, name), batches)
+
+    def rank(closed: DataFrame, batch_id: int) -> None:
+        best = top_k_per_group(closed, "day", "requests", "host", k).select("day", "rank", "host", "requests")
+        incremental.write_run(best, job.path("outputs", name), f"{batch_id:09d}")
+
+    def run_ranking() -> None:
+        counts = windows.host_requests(windows.events(spark, job.classified, job.control), delay)
+        ingest.run_to_end(counts.writeStream.outputMode("append").foreachBatch(rank), job.checkpoint(name))
+
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
+        run_ingest(spark, job)
+        run_ranking()
+    windows.signal_end_of_input(spark, job.control)
+    run_ranking()
+    return spark.read.schema(TOP_HOSTS_SCHEMA).parquet(job.path("outputs", name)).select("day", "rank", "host", "requests")
+
+
 def stream_suspicious_hosts(
     spark: SparkSession, root: str, delay: str = windows.DEFAULT_DELAY, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -219,35 +263,39 @@ def stream_redelivery_dedup(spark: SparkSession, root: str, batches: int = DEFAU
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
         ingest.start_dedup(spark, job.landing, out, job.checkpoint("dedup"))
-    return spark.read.parquet(out)
+    return spark.read.schema(ingest.ACCESS_LOG_SCHEMA).parquet(out).select(*ingest.ACCESS_LOG_SCHEMA.names)
+
+
+STOPPED = "stopped before the micro-batch saved its progress"
+
+
+def _stop_during_batch(spark: SparkSession, job: LogStreamJob) -> None:
+    """Start the ingest and end it between the writes of a micro-batch and its saved progress."""
 
+    def stop() -> None:
+        raise InterruptedError(STOPPED)
 
-def _stop_during_batch(spark: SparkSession, job: LogStreamJob, timeout_s: float = 60.0) -> None:
-    """Start the ingest and stop it as soon as a micro-batch is running."""
-    query = ingest.start_ingest(spark, job.landing, job.path("classified"), job.checkpoint("ingest"), wait=False)
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
-        if query.status.get("isTriggerActive"):
-            break
-        time.sleep(0.01)
-    query.stop()
+    try:
+        ingest.start_ingest(spark, job.landing, job.classified, job.checkpoint("ingest"), written=stop)
+    except StreamingQueryException as end:
+        if STOPPED not in str(end):
+            raise
 
 
 def stream_ingest_restart(spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Streaming ingest that is stopped between and during micro-batches and resumed each time.
 
-    After every delivery the ingest is first interrupted while a micro-batch
-    runs, then restarted from its checkpoint to the end of what is
-    available; between deliveries it is stopped. The file sink's commit log
-    hides files of a micro-batch that did not finish, and the restarted
-    query redoes that batch, so each line is written exactly once.
+    After every delivery the ingest first ends in the middle of a micro-batch
+    and is then restarted from its saved progress. The restarted query runs
+    that batch again and replaces what it had written, so each line appears
+    exactly once.
     """
     job, n = prepare_log_job(spark, tables.access_log(spark, root), fresh_dir(spark, "stream_ingest_restart"), batches)
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
         _stop_during_batch(spark, job)
         run_ingest(spark, job)
-    return spark.read.parquet(job.classified)
+    return _classified(spark, job)
 
 
 def log_analysis_streams(delay: str = windows.DEFAULT_DELAY) -> dict[str, tuple[Analysis, str]]:
@@ -273,7 +321,7 @@ def run_stream_log_analysis(
 
 
 def run_text_stream_analysis(
-    spark: SparkSession, folder: str, root: str, delay: str = windows.DEFAULT_DELAY, ended: bool = True
+    spark: SparkSession, folder: str, root: str, delay: str = "5 days", ended: bool = True
 ) -> DataFrame | None:
     """The log job over text log files as they arrive in ``folder``, with all progress under ``root``.
 

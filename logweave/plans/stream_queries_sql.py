@@ -33,3 +33,14 @@ seen AS (
 )
 SELECT line_id, server, ts, collected_at, seen_ts FROM seen
 WHERE seen_ts >= CAST(ts AS DATE) + INTERVAL 1 DAY"""
+
+TOP_HOSTS_PER_DAY_SQL = LOG_CTES + """,
+counts AS (SELECT CAST(ts AS DATE) AS day, host, count(*) AS requests FROM requests GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, host) AS rank FROM counts)
+SELECT day, rank, host, requests FROM ranked WHERE rank <= 20
+"""
+
+STREAM_STATUS_COUNTS_SQL = LOG_CTES + """
+SELECT CAST(ts AS DATE) AS day, status, CAST(status // 100 AS INTEGER) AS status_class, count(*) AS requests
+FROM requests GROUP BY 1, 2
+"""

@@ -1,21 +1,19 @@
-"""Streaming ingest: dedupe delivered lines, parse them and write one classified output.
-
-Redelivered copies of a line carry the same ``line_id`` and ``collected_at``
-as the first delivery. The stream keeps a watermark on ``collected_at`` and drops
-duplicates on ``(line_id, collected_at)``, so the set of remembered ids only
-holds lines that arrived within ``ARRIVAL_DELAY`` of the newest one. Lines may reach
-the stream out of order by that much. Older ones are dropped: copies
-that are delivered again rightly so, anything else would be a loss, so each run
-logs how many rows it dropped.
-
-Progress lives in the checkpoint and the output is Parquet written by the
-file sink, whose commit log makes every micro-batch appear exactly once, also
-when the job stops in the middle of a batch and is started again.
+"""Streaming ingest: parse delivered lines and write each line_id once to a classified table.
+
+Lines arrive in any order, and a shipper that restarts delivers some again. A
+micro-batch leaves out the ``line_id``s that earlier ones have written. As ids
+grow with arrival, it only looks at the stored ids between its own smallest and
+largest one, so a line counts once however late it or its copy arrives, and
+nothing has to be remembered or dropped.
+
+Every micro-batch writes its own partition of the output and replaces it as a
+whole. One that was stopped midway is run again from the saved progress and so
+appears exactly once.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +27,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from logweave.operators import ingest
+from logweave.operators import incremental, ingest
 from logweave.sources import tables
 
-ARRIVAL_DELAY = "1 hour"
-log = logging.getLogger(__name__)
-
 ACCESS_LOG_SCHEMA = StructType(
     [
         StructField("line_id", LongType()),
@@ -65,43 +60,36 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(ACCESS_LOG_SCHEMA).parquet(landing)
 
 
-def without_redeliveries(lines: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Each line_id once; an id is forgotten once arrivals are ``delay`` past it."""
-    return lines.withWatermark("collected_at", delay).dropDuplicates(["line_id", "collected_at"])
-
-
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows that a finished stream's watermark dropped, over the progress it still remembers."""
-    operators = [op for p in query.recentProgress for op in p["stateOperators"]]
-    return sum(op["numRowsDroppedByWatermark"] for op in operators)
-
-
-def classified_stream(lines: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """One classified row per distinct line_id: parsed columns, or line and error."""
-    return _split(ingest.classify(without_redeliveries(lines, delay)))
-
-
 def _split(c: DataFrame) -> DataFrame:
     return c.select(*ingest.REQUEST_COLUMNS, F.when(c.error.isNotNull(), c.line).alias("line"), "error")
 
 
-def run_to_end(query_writer, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def run_to_end(query_writer, checkpoint: str) -> StreamingQuery:
     """Start a stream that processes what is available now and then stops."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if wait:
-        query.awaitTermination()
+    query.awaitTermination()
     return query
 
 
-def start_ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, wait: bool = True, delay: str = ARRIVAL_DELAY
+def _start_adding(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, of: Callable[[DataFrame], DataFrame], written: Callable[[], None]
 ) -> StreamingQuery:
-    """Classify everything newly delivered to ``landing`` into the Parquet table at ``output``."""
-    writer = classified_stream(read_landing(spark, landing), delay).writeStream.format("parquet").option("path", output)
-    query = run_to_end(writer.outputMode("append"), checkpoint, wait)
-    if wait and (dropped := dropped_rows(query)):
-        log.warning("%d delivered rows were older than the arrival delay of %s and were dropped", dropped, delay)
-    return query
+    """Write ``of`` the newly delivered lines to ``output``, without the line_ids that it already holds."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows, run = of(batch).distinct(), f"{batch_id:09d}"
+        incremental.write_run(incremental.not_yet_added(batch.sparkSession, rows, batch, [(output, rows.schema)], run), output, run)
+        written()
+
+    return run_to_end(read_landing(spark, landing).writeStream.foreachBatch(add), checkpoint)
+
+
+def start_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str, written: Callable[[], None] = lambda: None) -> StreamingQuery:
+    """Classify everything newly delivered to ``landing`` into the Parquet table at ``output``.
+
+    ``written`` is called whenever a micro-batch has written its rows and not yet saved its progress.
+    """
+    return _start_adding(spark, landing, output, checkpoint, lambda lines: _split(ingest.classify(lines)), written)
 
 
 def start_text_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str) -> StreamingQuery:
@@ -113,10 +101,9 @@ def start_text_ingest(spark: SparkSession, folder: str, output: str, checkpoint:
 
 def start_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str) -> StreamingQuery:
     """Write each newly delivered line_id once, with its raw values, to ``output``."""
-    rows = without_redeliveries(read_landing(spark, landing)).select(*ACCESS_LOG_SCHEMA.names)
-    return run_to_end(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    return _start_adding(spark, landing, output, checkpoint, lambda lines: lines.select(*ACCESS_LOG_SCHEMA.names), lambda: None)
 
 
 def read_classified(spark: SparkSession, classified: str) -> DataFrame:
     """The classified output as a stream, for the analyses downstream of ingest."""
-    return spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(classified)
+    return spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(classified).select(*CLASSIFIED_SCHEMA.names)

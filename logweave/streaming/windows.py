@@ -74,6 +74,20 @@ def approx_unique_visitors(rows: DataFrame, delay: str = DEFAULT_DELAY, rsd: flo
     )
 
 
+def host_requests(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Requests per day and host. All hosts of a day come out together, in the micro-batch that closes it."""
+    daily = _timed(rows, delay).groupBy(F.window("ts", "1 day"), "host").agg(F.count("host").alias("requests"))
+    return daily.where(F.col("requests") > 0).select(utc_day(F.col("window.start")).alias("day"), "host", "requests")
+
+
+def status_counts(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Requests per day and response status; the class is its first digit, 0 for a status that could not be read."""
+    daily = _timed(rows, delay).groupBy(F.window("ts", "1 day"), "status").agg(F.count("host").alias("requests"))
+    return daily.where(F.col("requests") > 0).select(
+        utc_day(F.col("window.start")).alias("day"), "status", F.expr("cast(status div 100 as int)").alias("status_class"), "requests"
+    )
+
+
 def server_errors(rows: DataFrame, delay: str = DEFAULT_DELAY, floor: int = ERROR_FLOOR) -> DataFrame:
     counted = _timed(rows, delay).groupBy(F.window("ts", "30 days")).agg(F.count_if(F.col("status") >= floor).alias("errors"))
     return counted.where(F.col("errors") > 0).select(

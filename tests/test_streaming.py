@@ -69,15 +69,15 @@ def test_running_word_count_equals_batch(spark, small):
 
 
 def test_late_deliveries_come_out_once(spark, tmp_path):
-    """Lines in separate batches with equal and slightly older arrival times (made up for the test)."""
+    """Lines in separate batches, some of them two hours late, first ones and copies (made up for the test)."""
     landing, out, progress = (str(tmp_path / n) for n in ("landing", "out", "progress"))
     base = dt.datetime(2031, 7, 1, 12)
-    arrivals = [(1, 10), (2, 10), (3, 12), (4, 11), (2, 10), (5, 12)]
+    arrivals = [(5, 10), (6, 10), (7, 7300), (4, 11), (6, 10), (8, 7301), (3, 9), (4, 11)]
     for line_id, second in arrivals:
         row = (line_id, "s", None, f"h - - [01/Jul/2031:12:00:00 +0000] \"GET /{line_id} HTTP/1.0\" 200 5", base + dt.timedelta(seconds=second))
         spark.createDataFrame([row], ingest.ACCESS_LOG_SCHEMA).write.mode("append").parquet(landing)
         ingest.start_ingest(spark, landing, out, progress)
-    assert sorted(r["line_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r["line_id"] for r in spark.read.parquet(out).collect()) == [3, 4, 5, 6, 7, 8]
 
 
 def test_closed_windows_equal_batch(spark, small):
@@ -90,3 +90,11 @@ def test_closed_windows_equal_batch(spark, small):
     ]:
         got = rows_of(stream(spark, small, NO_LATENESS, BATCHES))
         assert got and not (got - rows_of(batch(spark, small)))
+
+
+def test_top_hosts_of_closed_days_equal_batch(spark, small):
+    assert_same_rows(stream_queries.stream_top_hosts_per_day(spark, small, delay=NO_LATENESS, batches=BATCHES), ssql.TOP_HOSTS_PER_DAY_SQL, small)
+
+
+def test_status_counts_equal_batch(spark, small):
+    assert_same_rows(stream_queries.stream_status_counts_per_day(spark, small, batches=BATCHES), ssql.STREAM_STATUS_COUNTS_SQL, small)
