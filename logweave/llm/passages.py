@@ -37,6 +37,8 @@ KEPT_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 FUNCTIONS = 4
+# Shingles of short texts that are hashed in one go.
+TOGETHER = 1 << 15
 
 
 class WordHashes(dict):
@@ -108,25 +110,32 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return np.maximum(left, at - width + 1), hashes[at]
 
 
-def keyed_stretches(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """(key, start, last, context): where passages of ``width`` shingles that share two min-hashes start, from the first to the last.
+def keyed_stretches(hashes: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """(text, start, last, key, context): where passages of ``width`` shingles that share two min-hashes start, from the first to the last.
 
-    ``context`` is a hash of all their text. Functions are taken in twos.
+    ``hashes`` holds the shingles of several texts, one after another, and
+    ``sizes`` their number in each, ``width`` at least. ``context`` is a hash
+    of all text of the passages. Functions are taken in twos.
     """
-    of, n, parts = _run_hashes(hashes), len(hashes) - width + 1, []
+    of, ends, parts = _run_hashes(hashes), np.cumsum(sizes), []
+    begins = ends - sizes
     for f in range(0, FUNCTIONS, 2):
         (a, a_hash), (b, b_hash) = (compact_windows(mixed(hashes, f + i + 1), width) for i in range(2))
-        start = np.union1d(a, b)
-        start = start[start < n]
+        start = np.unique(np.concatenate([a, b, begins]))
+        text = np.searchsorted(begins, start, "right") - 1
+        inside = start <= ends[text] - width
+        start, text = start[inside], text[inside]
         key = mixed(a_hash[np.searchsorted(a, start, "right") - 1] * MIX + b_hash[np.searchsorted(b, start, "right") - 1], f)
-        changes = np.concatenate([[True], key[1:] != key[:-1]])
-        key, start = key[changes], start[changes]
+        changes = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
+        key, start, text = key[changes], start[changes], text[changes]
+        last = np.minimum(np.append(start[1:], len(hashes)), ends[text] - width + 1) - 1
         # Text that repeats itself keeps its min-hashes for long; such a stretch is cut.
-        cuts = -(-np.diff(start, append=n) // width)
+        cuts = -(-(last - start + 1) // width)
         nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-        key, start = np.repeat(key, cuts), np.repeat(start, cuts) + nth * width
-        last = np.append(start[1:], n) - 1
-        parts.append((key.view(np.int64), start, last, of(start, last + width).view(np.int64)))
+        key, text, last = (np.repeat(x, cuts) for x in (key, text, last))
+        start = np.repeat(start, cuts) + nth * width
+        last = np.minimum(last, start + width - 1)
+        parts.append((text, start - begins[text], last - begins[text], key.view(np.int64), of(start, last + width).view(np.int64)))
     return tuple(map(np.concatenate, zip(*parts)))
 
 
@@ -140,19 +149,24 @@ def _run_hashes(hashes: np.ndarray):
 
 def stretches_of(docs: DataFrame, width: int) -> DataFrame:
     """The keyed stretches of every text that has ``width`` shingles, with the block of their start."""
-    names = ["key", "start", "last", "context"]
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, texts, size = [], [], 0
+
+        def keyed() -> pd.DataFrame:
+            text, start, last, key, context = keyed_stretches(np.concatenate(texts), np.array([len(t) for t in texts]), width)
+            return pd.DataFrame({"doc_id": np.array(ids)[text], "block": start // BLOCK, "key": key, "start": start, "last": last, "context": context})
+
         for batch in batches:
-            parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 own = shingles(text)
                 if len(own) >= width:
-                    stretches = keyed_stretches(own, width)
-                    parts.append((np.full(len(stretches[0]), doc_id), *stretches))
-            if parts:
-                out = pd.DataFrame(dict(zip(["doc_id", *names], map(np.concatenate, zip(*parts)))))
-                yield out.assign(block=out["start"] // BLOCK)[["doc_id", "block", *names]]
+                    ids, texts, size = [*ids, doc_id], [*texts, own], size + len(own)
+                if size >= TOGETHER:
+                    yield keyed()
+                    ids, texts, size = [], [], 0
+        if texts:
+            yield keyed()
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(
         found, "doc_id long, block int, key long, start int, last int, context long"
@@ -290,7 +304,7 @@ def shared_spans(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """(doc_id, first_doc_id, start, end): the words of every document that an earlier one has too."""
     every = stored(stretches_of(docs, width), "passage-stretches")
     in_two = every.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = stored(every.join(in_two.select("key"), "key"), "passage-shared")
+    shared = stored(every.join(in_two.select("key").hint("merge"), "key"), "passage-shared")
     discard(every)
     own = F.min(F.struct("doc_id", "start", "last", "block")).alias("own")
     texts = stored(shared.groupBy("key", "context").agg(own).select("key", "context", "own.*"), "passage-texts")
