@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, rows_of
 from logweave.functions.timebuckets import utc_day
-from logweave.plans import log_queries, stream_queries
+from logweave.plans import log_job, log_queries, stream_queries
 from logweave.plans import log_queries_sql as lsql
 from logweave.plans import stream_queries_sql as ssql
 from logweave.plans import word_queries_sql as wsql
-from logweave.streaming import ingest
+from logweave.sources import tables
+from logweave.streaming import ingest, replay
 
 NO_LATENESS = "5 days"
 BATCHES = 3
@@ -98,3 +99,17 @@ def test_top_hosts_of_closed_days_equal_batch(spark, small):
 
 def test_status_counts_equal_batch(spark, small):
     assert_same_rows(stream_queries.stream_status_counts_per_day(spark, small, batches=BATCHES), ssql.STREAM_STATUS_COUNTS_SQL, small)
+
+
+def test_log_job_survives_stops_during_every_ingest(spark, small, tmp_path):
+    """The ingest ends in the middle of each delivery's micro-batch; the five outputs and the report stay the same."""
+    job, n = stream_queries.prepare_log_job(spark, tables.access_log(spark, small), str(tmp_path / "job"), 2)
+    analyses = stream_queries.log_analysis_streams(NO_LATENESS)
+    for index in range(n):
+        replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
+        stream_queries._stop_during_batch(spark, job)
+        stream_queries.run_ingest(spark, job)
+        for name, (analysis, fmt) in analyses.items():
+            stream_queries.run_analysis(spark, job, name, analysis, fmt)
+    stream_queries.finalize_log_stream(spark, job, analyses)
+    assert_same_rows(log_job.read_report(spark, job.path("outputs")), lsql.TRAFFIC_REPORT_SQL, small)
