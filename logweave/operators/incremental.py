@@ -61,6 +61,11 @@ def not_yet_added(spark: SparkSession, rows: DataFrame, lines: DataFrame, tables
     return rows.join(seen, "line_id", "left_anti")
 
 
+def has_run(spark: SparkSession, path: str, schema: StructType, run_id: str) -> bool:
+    """Whether a run's partition holds rows. It appears as a whole when its write ends."""
+    return not _existing(spark, path, schema).where(F.col(RUN) == run_id).isEmpty()
+
+
 def write_run(rows: DataFrame, path: str, run_id: str) -> None:
     """Replace this run's partition of a run-partitioned table with ``rows``."""
     (

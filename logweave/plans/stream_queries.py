@@ -287,7 +287,7 @@ def stream_ingest_restart(spark: SparkSession, root: str, batches: int = DEFAULT
 
     After every delivery the ingest first ends in the middle of a micro-batch
     and is then restarted from its saved progress. The restarted query runs
-    that batch again and replaces what it had written, so each line appears
+    that batch again and keeps what it had written, so each line appears
     exactly once.
     """
     job, n = prepare_log_job(spark, tables.access_log(spark, root), fresh_dir(spark, "stream_ingest_restart"), batches)

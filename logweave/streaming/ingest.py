@@ -6,9 +6,10 @@ grow with arrival, it only looks at the stored ids between its own smallest and
 largest one, so a line counts once however late it or its copy arrives, and
 nothing has to be remembered or dropped.
 
-Every micro-batch writes its own partition of the output and replaces it as a
-whole. One that was stopped midway is run again from the saved progress and so
-appears exactly once.
+Every micro-batch writes its own partition of the output, which appears as a
+whole. One that was stopped midway is run again from the saved progress, and if its
+partition is there already, that stays as it is. So each line appears exactly once,
+also to streams that read the output in between.
 """
 
 from __future__ import annotations
@@ -77,8 +78,9 @@ def _start_adding(
     """Write ``of`` the newly delivered lines to ``output``, without the line_ids that it already holds."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        rows, run = of(batch).distinct(), f"{batch_id:09d}"
-        incremental.write_run(incremental.not_yet_added(batch.sparkSession, rows, batch, [(output, rows.schema)], run), output, run)
+        spark, rows, run = batch.sparkSession, of(batch).distinct(), f"{batch_id:09d}"
+        if not incremental.has_run(spark, output, rows.schema, run):
+            incremental.write_run(incremental.not_yet_added(spark, rows, batch, [(output, rows.schema)], run), output, run)
         written()
 
     return run_to_end(read_landing(spark, landing).writeStream.foreachBatch(add), checkpoint)

@@ -108,6 +108,8 @@ def test_log_job_survives_stops_during_every_ingest(spark, small, tmp_path):
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
         stream_queries._stop_during_batch(spark, job)
+        name, (analysis, fmt) = "requests_per_day", analyses["requests_per_day"]
+        stream_queries.run_analysis(spark, job, name, analysis, fmt)
         stream_queries.run_ingest(spark, job)
         for name, (analysis, fmt) in analyses.items():
             stream_queries.run_analysis(spark, job, name, analysis, fmt)
