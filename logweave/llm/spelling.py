@@ -15,7 +15,6 @@ half.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
