@@ -86,8 +86,9 @@ def burst_episodes(bursts: DataFrame) -> DataFrame:
 
     Runs are found inside (host, UTC day) groups, which bound every window
     partition to one day of one host, so a host that alerts all the time
-    cannot pile its alerts into one task. The runs, far fewer, are then
-    joined across midnight in one order per host.
+    cannot pile its alerts into one task. Only runs that touch midnight can go
+    on in the next day; these, two a day at most, are joined in one order per
+    host.
     """
     secs = bursts.select("host", F.unix_seconds("window_start").alias("s"), "requests").withColumn(
         "d", F.floor(F.col("s") / SECONDS_PER_DAY)
@@ -103,19 +104,21 @@ def burst_episodes(bursts: DataFrame) -> DataFrame:
             F.sum("requests").alias("requests"),
         )
     )
-    by_host = Window.partitionBy("host").orderBy("first")
+    touches = (F.col("first") % SECONDS_PER_DAY == 0) | ((F.col("last") + 1) % SECONDS_PER_DAY == 0)
+    by_host = Window.partitionBy("host", "part").orderBy("first")
     chained = (
-        runs.withColumn("prev_last", F.lag("last").over(by_host))
+        runs.withColumn("part", F.when(~touches, F.col("d")))
+        .withColumn("prev_last", F.lag("last").over(by_host))
         .withColumn("starts", F.coalesce(F.col("prev_last") != F.col("first") - 1, F.lit(True)).cast("int"))
         .withColumn("episode", F.sum("starts").over(by_host.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("host", "episode")
+        .groupBy("host", "part", "episode")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("seconds").alias("seconds"),
             F.sum("requests").alias("requests"),
         )
-        .drop("episode")
+        .drop("part", "episode")
     )
     return chained.select(
         "host",
