@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pandas as pd
 import regex
@@ -81,18 +81,30 @@ class PrefixCounter:
         return self.fits[key]
 
     def prefixes(self, piece: str) -> list[int]:
-        """Tokens of each byte prefix of a piece, from the empty one to the whole."""
+        """Tokens of each byte prefix of a piece, from the empty one to the whole.
+
+        Only one token can end a prefix, so the order of the attempts is free. A long
+        run of one character repeats its longest token and what follows that, so the
+        length found one such token earlier is tried first.
+        """
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        counts, last, vocab, fits = [0], [""], self.vocab, self.fits.get
+        counts, last, vocab, fits, top = [0], [""], self.vocab, self.fits.get, 1
         for end in range(1, len(letters) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in chain((end - (len(last[end - top]) or top),), range(max(0, end - self.longest), end)):
                 token = letters[start:end]
                 if token in vocab and (fits((last[start], token)) or self.follows(last[start], token)):
                     counts.append(counts[start] + 1)
                     last.append(token)
+                    top = max(top, len(token))
                     break
         return counts
 
+    def reach(self, piece: str, room: int) -> int:
+        """Characters of the longest prefix of a piece that has at most ``room`` tokens."""
+        counts = self.prefixes(piece)
+        ends = accumulate((len(c.encode()) for c in piece), initial=0)
+        return max(i for i, at in enumerate(ends) if counts[at] <= room)
+
     def cut(self, text: str) -> list[tuple[str, bool]]:
         """The text's segments; True marks a special token written in the text."""
         if not any(s in text for s in self.special):
@@ -112,29 +124,30 @@ class PrefixCounter:
     def fit(self, pieces: list[str], running: list[int], budget: int) -> int:
         """Characters of the longest prefix within the budget that ends in or before the piece that exceeds it.
 
-        No special token is cut. White space in front of that piece is looked at with it,
-        because a cut changes how the two are split.
+        No special token is cut. A cut inside a word leaves the split before it as it is.
+        A cut inside white space joins all white space in front of it into one piece.
         """
         over = next((i for i, n in enumerate(running) if n > budget), None)
         if over is None:
             return sum(map(len, pieces))
+        piece, before, blank = pieces[over], sum(map(len, pieces[:over])), ""
+        room = budget - (running[over - 1] if over else 0)
+        if piece.isspace():
+            blank = piece
+        elif piece not in self.special:
+            if piece[0] == "'" and piece[-1].isalpha():
+                # A contraction that is cut is no longer one piece.
+                found = max(i for i in range(len(piece)) if sum(map(self.total, self.pieces(piece[:i]))) <= room)
+            else:
+                found = self.reach(piece, room)
+            if piece[:found].strip():
+                return before + found
+            blank = piece[: len(piece) - len(piece.lstrip())]
         start = over
         while start and pieces[start - 1].isspace():
             start -= 1
-        base = running[start - 1] if start else 0
-        tail = "".join(pieces[start : over + 1])
-        if pieces[over] in self.special:
-            tail = tail[: -len(pieces[over])]
-        room = budget - base
-        low = len(tail)
-        if start == over and not tail.lstrip(" ").startswith("'"):
-            counts = self.prefixes(tail)
-            ends = accumulate((len(c.encode()) for c in tail), initial=0)
-            low = max(i for i, at in enumerate(ends) if counts[at] <= room)
-        else:
-            while low and sum(map(self.total, self.pieces(tail[:low]))) > room:
-                low -= 1
-        return sum(map(len, pieces[:start])) + low
+        blank = "".join(pieces[start:over]) + blank
+        return sum(map(len, pieces[:start])) + self.reach(blank, budget - (running[start - 1] if start else 0))
 
 
 @lru_cache(maxsize=2)
@@ -149,8 +162,10 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     ``tokenizer`` is the path of a byte-level BPE tokenizer file (.json) that
     the driver reads. ``limit_chars`` is how many leading characters fit in
     ``limit`` tokens. Special tokens written in a text count as one token, and
-    none are added. A null text counts as empty. Columns other than doc_id
-    and text are not read.
+    none are added. A null text counts as empty, and very long texts are
+    counted whole. Every row has its result, also if its doc_id is null or
+    occurs again; an empty table has none. Columns other than doc_id and text
+    are not read.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
