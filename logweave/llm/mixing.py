@@ -92,6 +92,9 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return edges.select("source", "source_size", "target", "whole", threshold.alias("threshold"))
 
 
+ADDED = ("size", "source_size", "target", "repeats")
+
+
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats: float = 2.0, seed: int = 7) -> DataFrame:
     """Add to each document its ``size`` in words, ``source_size``, ``target`` and how often the mix ``repeats`` it.
 
@@ -102,18 +105,18 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats: fl
     0. Rows that share a doc_id are taken or left together. An empty table
     gives an empty result.
     """
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "repeats")]
+    kept = [c for c in docs.columns if c not in ADDED]
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - HASH_BITS)
     sized = stored(docs.select("source", n_words(F.col("text")).alias("size"), hashed.alias("hash")), "mixing-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     w = weights.select(F.col("source").alias("of"), "weight")
     weighed = totals.join(w, F.col("source").eqNullSafe(F.col("of"))).select("source", "source_size", "weight")
     found = stored(hash_thresholds(sized, source_targets(weighed, share, max_repeats)), "mixing-thresholds")
-    t = found.select(F.col("source").alias("_of"), "source_size", "target", "whole", "threshold")
+    t = found.select(F.col("source").alias("_of"), "source_size", "target", F.col("whole").alias("_whole"), F.col("threshold").alias("_threshold"))
     joined = docs.select(*kept, n_words(F.col("text")).alias("size"), hashed.alias("_hash")).join(
         t, F.col("source").eqNullSafe(F.col("_of")), "left"
     )
-    repeats = F.coalesce(F.col("whole") + F.when(F.col("_hash") < F.col("threshold"), 1).otherwise(0), F.lit(0))
+    repeats = F.coalesce(F.col("_whole") + F.when(F.col("_hash") < F.col("_threshold"), 1).otherwise(0), F.lit(0))
     return joined.select(
         *kept,
         "size",
@@ -124,7 +127,13 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats: fl
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats: float = 2.0) -> DataFrame:
-    """The documents of the mix, in the columns of ``docs``: each row as often as the mix repeats it."""
-    mixed = mix(docs, weights, share, max_repeats)
+    """The documents of the mix, in the columns of ``docs``: each row as often as the mix repeats it.
+
+    Columns of ``docs`` named like those that ``mix`` adds keep their values.
+    """
+    own = {c: f"_own_{c}" for c in ADDED if c in docs.columns}
+    mixed = mix(docs.withColumnsRenamed(own), weights, share, max_repeats)
     again = F.explode(F.sequence(F.lit(1), F.col("repeats")))
-    return mixed.where("repeats > 0").withColumn("_nth", again).select(*docs.columns)
+    return mixed.where("repeats > 0").withColumn("_nth", again).select(
+        *[F.col(own.get(c, c)).alias(c) for c in docs.columns]
+    )

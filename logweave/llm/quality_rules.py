@@ -2,12 +2,15 @@
 
 Fixed base rules drop texts that are very short or mostly repeat themselves.
 On top, each measured share (symbols, repeated lines, capitals and so on) has
-a grid of possible cutoffs. Labelled good documents are the holdout: a cutoff
-is admissible in a stratum if the exact binomial tail shows that it rejects at
-most the allowed share of good documents there, at a confidence corrected for
-the number of cutoffs, rules and strata tried. Among those, the one that
-rejects the most bad documents for the fewest good ones is used; without an
-admissible cutoff the rule stays silent in that stratum.
+a grid of possible cutoffs. One half of the labelled documents proposes: for
+each rule the cutoff that rejects the most bad documents for the fewest good
+ones, and the order in which the rules help. The other half is the holdout. It
+tests the first rule, then the first two together, and so on: a set of cutoffs
+is admissible in a stratum if the exact binomial tail shows that all of them
+together reject at most the allowed share of good documents there. The first
+set that fails ends the tests, so their number costs no confidence; only the
+number of strata is corrected for. Without an admissible set a stratum has the
+base rules alone.
 
 Everything is built-in column functions, and each text is read once.
 """
@@ -114,43 +117,54 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k > n * p, 1.0).otherwise(F.aggregate(terms, start, add, lambda s: s["sum"]))
 
 
-def safe_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float, confidence: float) -> DataFrame:
-    """(stratum, rule, cutoff) for every rule that has an admissible cutoff which helps.
-
-    Each rule may reject ``max_rejected`` divided by the number of rules, so
-    together they keep to ``max_rejected`` of the good documents of a stratum.
-    """
+def proposed_cutoffs(held: DataFrame) -> DataFrame:
+    """(stratum, max_<rule>, nth_<rule>): the most useful cutoff of each rule and its place in the order of use, from 1."""
     def passed(value: str, cuts: list[float]) -> Column:
         return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: F.expr(value) > c))
 
     levels = F.array(*[F.struct(F.lit(r).alias("rule"), passed(*of).alias("passed")) for r, of in RULES.items()])
-    truth = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    held = measured.join(truth, "doc_id").select("stratum", "quality", F.explode(levels).alias("r"))
-    counts = held.groupBy("stratum", "r.rule", "r.passed").agg(
-        F.sum(F.col("quality").cast("long")).alias("good"), F.sum((1 - F.col("quality")).cast("long")).alias("bad")
+    good = F.col("quality").cast("long")
+    counts = held.select("stratum", "quality", F.explode(levels).alias("r")).groupBy("stratum", "r.rule", "r.passed").agg(
+        F.sum(1 - 11 * good).alias("gain")
     )
-    grid = F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.lit(i + 1).alias("at"), F.lit(c).alias("cutoff"))
-        for name, (_, cuts) in RULES.items() for i, c in enumerate(cuts)
-    ])
-    tried = counts.select("stratum").distinct().select("stratum", F.explode(grid).alias("g")).select("stratum", "g.*")
-    c = counts.withColumnsRenamed({"stratum": "_s", "rule": "_r"})
-    rejected = F.col("passed") >= F.col("at")
-    results = (
-        tried.join(c, F.col("stratum").eqNullSafe(F.col("_s")) & (F.col("rule") == F.col("_r")))
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(
-            F.sum("good").alias("n"),
-            F.coalesce(F.sum(F.when(rejected, F.col("good"))), F.lit(0)).alias("k"),
-            F.coalesce(F.sum(F.when(rejected, F.col("bad"))), F.lit(0)).alias("caught"),
+    # A document that passes several cutoffs of a rule is rejected by each of them; a bad one counts 1, a good one -10.
+    stricter = Window.partitionBy("stratum", "rule").orderBy(F.desc("passed"))
+    gains = counts.withColumn("gain", F.sum("gain").over(stricter)).where("passed > 0 and gain > 0")
+    best = gains.groupBy("stratum", "rule").agg(F.max(F.struct("gain", "passed")).alias("best"))
+    ranked = best.withColumn("nth", F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("best.gain"), "rule")))
+    return ranked.groupBy("stratum").agg(*[
+        column
+        for name, (_, cuts) in RULES.items()
+        for column in (
+            F.max(F.when(F.col("rule") == name, F.get(F.array(*map(F.lit, cuts)), F.col("best.passed") - 1))).alias(f"max_{name}"),
+            F.max(F.when(F.col("rule") == name, F.col("nth"))).alias(f"nth_{name}"),
         )
-        .withColumn("tests", F.count("*").over(Window.partitionBy()))
+    ])
+
+
+def safe_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float, confidence: float) -> DataFrame:
+    """(stratum, max_<rule>): the cutoffs of each stratum with labels, null for rules that stay silent.
+
+    With the given confidence, no stratum has more than ``max_rejected`` of its
+    good documents rejected by all its cutoffs together.
+    """
+    truth = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    held = stored(measured.join(truth, "doc_id"), "quality-labelled")
+    proposes = F.xxhash64("doc_id") % 2 == 0
+    found = proposed_cutoffs(held.where(proposes)).withColumnRenamed("stratum", "_s")
+    tested = held.where(~proposes & (F.col("quality") == 1)).join(found, F.col("stratum").eqNullSafe(F.col("_s")))
+    places = [F.when(F.expr(value) > F.col(f"max_{name}"), F.col(f"nth_{name}")) for name, (value, _) in RULES.items()]
+    sets = range(1, len(RULES) + 1)
+    results = tested.withColumn("broken", F.least(*places)).groupBy("_s").agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("broken") <= i).alias(f"k{i}") for i in sets]
+    )
+    allowed = (1 - confidence) / F.count("*").over(Window.partitionBy())
+    passes = F.array(*[binomial_tail(F.col("n"), F.col(f"k{i}"), max_rejected) <= allowed for i in sets])
+    fails_at = F.array_position(passes, False)
+    used = results.select(F.col("_s").alias("stratum"), F.when(fails_at == 0, len(RULES)).otherwise(fails_at - 1).alias("used"))
+    return used.join(found, F.col("stratum").eqNullSafe(F.col("_s"))).select(
+        "stratum", *[F.when(F.col(f"nth_{name}") <= F.col("used"), F.col(f"max_{name}")).alias(f"max_{name}") for name in RULES]
     )
-    tail = binomial_tail(F.col("n"), F.col("k"), max_rejected / len(RULES))
-    gain = F.col("caught") - 10 * F.col("k")
-    safe = results.where((gain > 0) & (tail <= (1 - confidence) / F.col("tests")))
-    best = F.max_by("cutoff", F.struct(gain, F.col("cutoff")))
-    return safe.groupBy("stratum", "rule").agg(best.alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.05, confidence: float = 0.95) -> DataFrame:
@@ -160,18 +174,15 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejecte
     their words in repeated windows of 8. Labels (doc_id, quality) that are
     null or name no document are ignored; a document labelled twice counts
     once, as good if any label says so. Null is a stratum of its own. Without
-    labels only the base rules decide. Other columns of ``docs`` are not read.
+    labels only the base rules decide. Rows with a null or repeated doc_id are
+    judged each by its own text. An empty table gives an empty result. Other
+    columns of ``docs`` are not read.
     """
     keyed = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = stored(text_measures(keyed, "doc_id", "stratum").withColumn("base_failed", failed), "quality-measures")
     found = safe_cutoffs(measured.where("not base_failed"), labels, max_rejected, confidence)
-    limits = stored(
-        found.groupBy(F.col("stratum").alias("_s")).agg(
-            *[F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"max_{name}") for name in RULES]
-        ),
-        "quality-cutoffs",
-    )
+    limits = stored(found.withColumnRenamed("stratum", "_s"), "quality-cutoffs")
     breaks = [F.coalesce(F.expr(value) > F.col(f"max_{name}"), F.lit(False)) for name, (value, _) in RULES.items()]
     rejected = F.col("base_failed")
     for broken in breaks:

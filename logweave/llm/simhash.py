@@ -228,6 +228,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents with the smallest doc_id of their group of near duplicates, all columns kept."""
-    firsts = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """The documents with the smallest doc_id of their group of near duplicates, all columns kept.
+
+    Of rows that share this doc_id one stays. Rows without a doc_id all stay.
+    An empty table gives an empty result.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
+    firsts = stored(found.groupBy("doc_id").agg(F.count("*").alias("_rows")), "simhash-kept")
+
+    def of(some: str) -> DataFrame:
+        return docs.join(firsts.where(some).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+
+    return of("_rows = 1").union(of("_rows > 1").dropDuplicates(["doc_id"])).union(docs.where("doc_id is null"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -41,6 +42,20 @@ def test_mix_of_odd_rows_and_of_nothing(docs):
     assert mixing.mix(none, mixing.cyclic_weights(none, [1])).count() == 0
 
 
+def test_mixed_documents_keep_columns_with_clashing_names(docs):
+    own = docs.where("text is not null").withColumns({"threshold": F.lit(5), "repeats": F.lit("r"), "size": F.lit(777)})
+    got = mixing.mixed_documents(own, mixing.cyclic_weights(own, [1]), 1.0)
+    assert got.columns == own.columns and got.count() > 0
+    assert {tuple(r) for r in got.select("threshold", "repeats", "size").collect()} == {(5, "r", 777)}
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    made = [(1, text), (1, text), (2, text), (3, "other words stand here"), (None, text), (None, "alone")]
+    kept = simhash.one_per_group(spark.createDataFrame(made, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, text), (0, "alone"), (1, text), (3, "other words stand here")])
+
+
 def test_simhash_components_equal_brute_force(spark, docs):
     got = rows(simhash.near_duplicates(docs))
     text = {r.doc_id: r.text for r in docs.collect()}
@@ -93,6 +108,24 @@ def test_token_counts_and_every_prefix(docs, tokenizer):
         assert [prefixes[i] for i in ends] == [n(raw[:i].decode()) for i in ends]
 
 
+def test_long_runs_of_one_character_are_counted_fast_and_cut_right(tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    n = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    with open(tokenizer, encoding="utf-8") as file:
+        count = token_counts.counter(file.read())
+    start = time.process_time()
+    million = " " * 1_000_000
+    assert count.running(million)[1][-1] == n(million)
+    assert time.process_time() - start < 5
+    for text in ("x\n" + "ab" * 3000, "x" + " " * 3001 + "y", "=" * 777, "a\n\n \n  word's we'll're", "\t" * 300 + "s"):
+        pieces, running = count.running(text)
+        for budget in (1, 2, 3, 5, 9, 40):
+            if running[-1] > budget:
+                cut = count.fit(pieces, running, budget)
+                over = len("".join(pieces[: next(i for i, r in enumerate(running) if r > budget) + 1]))
+                assert cut == max(i for i in range(over) if n(text[:i]) <= budget)
+
+
 def test_packing_holds_every_id_once(docs, tokenizer):
     library = Tokenizer.from_file(tokenizer)
     got = rows(packing.pack(docs, tokenizer, length=64))
@@ -129,6 +162,7 @@ def test_quality_measures_equal_plain_python(spark, docs):
         words, lines = WORD.findall(text[r.doc_id]), [x for x in text[r.doc_id].split("\n") if WORD.search(x)]
         seen = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
         again = {j for i in range(len(words) - 7) if seen[tuple(words[i : i + 8])] > 1 for j in range(i, i + 8)}
+        assert r.word_chars == sum(map(len, words)) and r.n_symbols == len(re.findall(r"[#*$%&|<>]", text[r.doc_id]))
         assert (r.n_words, r.n_dup_lines, r.n_repeat_words) == (len(words), len(lines) - len(set(lines)), len(again))
         assert r.kept == (len(words) >= 20 and 100 * len(again) <= 30 * len(words))
 
@@ -145,6 +179,22 @@ def test_cutoffs_need_enough_good_documents(spark):
         assert kept == {i for i in range(n) if i % 10 or not learned}
 
 
+def test_false_rejection_stays_within_its_limit(spark):
+    """100 languages with 400 good labels each; symbols are even up to 0.1 in half of them and up to 0.32 in the others."""
+    rng = np.random.default_rng(5)
+    made = []
+    for lang in range(100):
+        symbols = np.concatenate([rng.uniform(0, 100 if lang % 2 else 320, 400), rng.uniform(250, 1000, 400)])
+        made += [(lang * 800 + i, str(lang), int(s), int(i < 400)) for i, s in enumerate(symbols)]
+    table = spark.createDataFrame(made, "doc_id long, stratum string, n_symbols long, quality int")
+    zeros = {c: F.lit(0) for c in ("n_dup_lines", "n_lines", "n_repeat_words", "n_same_next", "n_capitals")}
+    measured = table.drop("quality").withColumns(zeros | {"word_chars": F.lit(1000), "n_words": F.lit(200)})
+    got = rows(quality_rules.safe_cutoffs(measured, table.select("doc_id", "quality"), 0.05, 0.95))
+    cutoff = dict(zip(got.stratum.astype(int), got.max_symbols))
+    assert all(cutoff[lang] > 0 for lang in range(1, 100, 2))
+    assert all(not cutoff[lang] < 0.32 * 0.95 for lang in range(0, 100, 2))
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
 
@@ -207,6 +257,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert (spread > 1).sum() <= 3 and spread.max() <= 4
 
 
+def test_pairs_end_up_together_when_every_document_is_linked(spark):
+    made = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("pair "), (F.col("id") / 2).cast("int")).alias("text"))
+    got = rows(sharding.shard_documents(made))
+    counts = got.groupby("shard").size()
+    assert len(counts) == 8 and counts.max() - counts.min() <= 1
+    assert (got.groupby("text_crc32").shard.nunique() > 1).sum() < 0.05 * 10_000
+
+
+def test_rows_without_or_with_equal_ids_are_sharded_one_by_one(spark):
+    made = [(None, "a")] * 9 + [(1, "b")] * 9 + [(2, None), (3, "")]
+    got = rows(sharding.shard_documents(spark.createDataFrame(made, "doc_id long, text string"), 4))
+    assert len(got) == 20 and (got.groupby("shard").size() == 5).all()
+    assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_quality_scores_on_held_out_texts(spark):
     made = [(i, " ".join(f"{'bad!!' if i % 4 == 0 and j % 2 else 'fine'}{(i * j) % 50}" for j in range(40)), int(i % 4 > 0)) for i in range(600)]
     table = spark.createDataFrame(made, "doc_id long, text string, quality int")
