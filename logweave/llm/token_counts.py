@@ -90,7 +90,8 @@ class PrefixCounter:
         letters = piece.encode().decode("latin-1").translate(self.letters)
         counts, last, vocab, fits, top = [0], [""], self.vocab, self.fits.get, 1
         for end in range(1, len(letters) + 1):
-            for start in chain((end - (len(last[end - top]) or top),), range(max(0, end - self.longest), end)):
+            starts = range(max(0, end - self.longest), end)
+            for start in starts if end <= self.longest else chain((end - len(last[end - top]),), starts):
                 token = letters[start:end]
                 if token in vocab and (fits((last[start], token)) or self.follows(last[start], token)):
                     counts.append(counts[start] + 1)
