@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from logweave.session import stored
 
@@ -24,6 +25,8 @@ QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 4096
 PAIR_SLICE = 1 << 16
 STRIPE = 1 << 20
+# Query blocks of up to this many bytes in all go to every task as they are.
+SENT_BYTES = 64 << 20
 
 
 def usable(vector: Column) -> Column:
@@ -40,22 +43,40 @@ def int8_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return codes, scale, lost
 
 
-def nearest_in_tile(queries: tuple, candidates: tuple, k: int) -> list[tuple[int, int, float]]:
-    """The k nearest candidates of each query as (query, candidate, distance), ties to the smaller id."""
-    (q_ids, q), (c_ids, c) = queries, candidates
-    q_codes, q_scale, q_lost = int8_codes(q)
-    c_codes, c_scale, c_lost = int8_codes(c)
+def encode(ids: np.ndarray, vectors: np.ndarray) -> tuple:
+    """A block ready for its tiles: ids, vectors, codes, scales, lengths of the coded vectors and of the rounding errors."""
+    codes, scale, lost = int8_codes(vectors)
     # Sums of int8 products stay below 2**24 for up to 1000 dimensions, where float32 is exact.
-    wide = np.float32 if q.shape[1] <= 1000 else np.float64
-    dots = (q_codes.astype(wide) @ c_codes.astype(wide).T).astype(np.float64)
-    norm = lambda codes, scale: (codes.astype(np.int64) ** 2).sum(axis=1) * scale**2
-    squares = norm(q_codes, q_scale)[:, None] + norm(c_codes, c_scale)[None] - 2 * np.outer(q_scale, c_scale) * dots
-    near = np.sqrt(np.maximum(squares, 0))
-    error = (q_lost[:, None] + c_lost[None]) * (1 + 1e-9) + 1e-7 * (1 + near)
-    near[q_ids[:, None] == c_ids[None]] = np.inf
-    upper = near + error
-    limit = np.partition(upper, k - 1, axis=1)[:, k - 1] if len(c) > k else np.full(len(q), np.finfo(float).max)
-    at_q, at_c = np.nonzero(near - error <= limit[:, None])
+    wide = np.float32 if vectors.shape[1] <= 1000 else np.float64
+    return ids, vectors, codes.astype(wide), scale, np.sqrt((codes.astype(np.int64) ** 2).sum(axis=1)) * scale, lost
+
+
+def nearest_in_tile(queries: tuple, candidates: tuple, k: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Queries, candidates and distances of the k nearest of each query that are no farther than its ``limit``.
+
+    Ties go to the smaller id. Limits are lowered in place to the k-th distance found.
+    """
+    (q_ids, q, q_codes, q_scale, q_length, q_lost), (c_ids, c, c_codes, c_scale, c_length, c_lost) = queries, candidates
+    # Lengths are taken in a unit that keeps all squares within float32. An error of one millionth
+    # in a square is one thousandth in its root.
+    unit = max(q_length.max(), c_length.max())
+    q_error, c_error = ((lost + 1e-3 * length) / unit + 1e-18 for lost, length in ((q_lost, q_length), (c_lost, c_length)))
+    near = q_codes @ c_codes.T
+    kind = near.dtype
+    near *= (q_scale / unit).astype(kind)[:, None]
+    near *= (-2 * c_scale / unit).astype(kind)
+    near += ((q_length / unit) ** 2).astype(kind)[:, None]
+    near += ((c_length / unit) ** 2).astype(kind)
+    np.sqrt(np.maximum(near, 0, out=near), out=near)
+    _, own_q, own_c = np.intersect1d(q_ids, c_ids, return_indices=True)
+    near[own_q, own_c] = np.inf
+    reach = limit / unit
+    if len(c) > k and np.isinf(limit).any():
+        first = np.argpartition(near, k - 1, axis=1)[:, :k]
+        reach = np.minimum(reach, (np.take_along_axis(near, first, axis=1) + c_error[first]).max(axis=1) + q_error)
+    near -= c_error.astype(kind)
+    reach = np.minimum((reach + q_error) * (1 + 1e-6), np.finfo(kind).max).astype(kind)
+    at_q, at_c = np.nonzero(near <= reach[:, None])
     exact = np.concatenate(
         [
             np.sqrt(((q[at_q[i : i + PAIR_SLICE]] - c[at_c[i : i + PAIR_SLICE]]) ** 2).sum(axis=1))
@@ -63,22 +84,26 @@ def nearest_in_tile(queries: tuple, candidates: tuple, k: int) -> list[tuple[int
         ]
         or [np.empty(0)]
     )
+    within = exact <= limit[at_q]
+    at_q, at_c, exact = at_q[within], at_c[within], exact[within]
     order = np.lexsort((c_ids[at_c], exact, at_q))
     at_q, at_c, exact = at_q[order], at_c[order], exact[order]
-    first = np.searchsorted(at_q, at_q, side="left")
-    kept = np.arange(len(at_q)) - first < k
-    return list(zip(q_ids[at_q[kept]].tolist(), c_ids[at_c[kept]].tolist(), exact[kept].tolist()))
+    place = np.arange(len(at_q)) - np.searchsorted(at_q, at_q, side="left")
+    last = place == k - 1
+    limit[at_q[last]] = exact[last]
+    kept = place < k
+    return q_ids[at_q[kept]], c_ids[at_c[kept]], exact[kept]
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows (ids, data, width) of up to ``size`` vectors of equal width, packed where they are read."""
+def _blocks(vectors: DataFrame, size: int, name: str, kind: str) -> DataFrame:
+    """Rows (ids, data, width) of up to ``size`` vectors of equal width and number type ``kind``, packed where they are read."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, group in batch.groupby(batch["v"].map(len)):
                 for at in range(0, len(group), size):
                     some = group.iloc[at : at + size]
-                    data = np.stack(some["v"].to_numpy()).astype("<f8").tobytes()
+                    data = np.stack(some["v"].to_numpy()).astype(kind).tobytes()
                     yield pd.DataFrame([(some["id"].to_numpy("<i8").tobytes(), data, width)], columns=["ids", "data", "width"])
 
     return vectors.mapInPandas(packed, "ids binary, data binary, width int").withColumnsRenamed(
@@ -97,29 +122,40 @@ def nearest(
     vectors of different width never meet. Repeated rows of an id count once,
     by their first vector in order. Fewer than k candidates are all returned.
 
-    Candidate blocks are dealt over stripes, and each stripe gets every query
-    block, so the tiles spread over all tasks.
+    Every candidate block meets every query block. Few query blocks are sent to
+    the candidates. With more than ``SENT_BYTES`` of them, candidate blocks are
+    dealt over stripes and each stripe gets a copy of every query block by a
+    shuffle, so no machine has to hold them all.
     """
+    kind = "<f4" if vectors.schema[vector_column].dataType.elementType == FloatType() else "<f8"
     known = vectors.where(usable(F.col(vector_column)) & F.col(id_column).isNotNull())
     single = known.groupBy(F.col(id_column).alias("id")).agg(F.min(F.col(vector_column)).alias("v"))
     queries = known.where(is_query).select(F.col(id_column).alias("id")).distinct()
     table = stored(single, "vectors")
-    asked = stored(_blocks(table.join(queries, "id", "left_semi"), QUERY_BLOCK, "q"), "query-blocks")
-    held = _blocks(table, CANDIDATE_BLOCK, "c")
+    asked = stored(_blocks(table.join(queries, "id", "left_semi"), QUERY_BLOCK, "q", kind), "query-blocks")
+    held = _blocks(table, CANDIDATE_BLOCK, "c", kind)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def block(ids: bytes, data: bytes, width: int) -> tuple:
+            return encode(np.frombuffer(ids, "<i8"), np.frombuffer(data, kind).astype(float).reshape(-1, width))
+
+        # A candidate block comes with one query block after another, and what a query found limits its later tiles.
+        limits: dict[bytes, np.ndarray] = {}
+        current, candidates = None, None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                tile = [
-                    (np.frombuffer(ids, "<i8"), np.frombuffer(data, "<f8").reshape(-1, row.width))
-                    for ids, data in ((row.q_ids, row.q_data), (row.c_ids, row.c_data))
-                ]
-                yield pd.DataFrame(nearest_in_tile(*tile, k), columns=["query_id", "vec_id", "score"])
-
-    stripes = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // STRIPE))
+                if (row.c_ids, row.width) != current:
+                    current, candidates = (row.c_ids, row.width), block(row.c_ids, row.c_data, row.width)
+                limit = limits.setdefault(row.q_ids, np.full(len(row.q_ids) // 8, np.inf))
+                found = nearest_in_tile(block(row.q_ids, row.q_data, row.width), candidates, k, limit)
+                yield pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], found)))
+
+    # The size of the striped copies is unknown to the planner, so the kind of join is given.
+    few = (asked.agg(F.sum(F.length("q_data"))).first()[0] or 0) <= SENT_BYTES
+    stripes = 1 if few else max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // STRIPE))
     held = held.withColumn("stripe", F.pmod(F.xxhash64("c_ids"), F.lit(stripes)))
     everywhere = asked.withColumn("stripe", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1).cast("long"))))
-    tiles = held.join(everywhere, ["stripe", "width"]).select("q_ids", "q_data", "c_ids", "c_data", "width")
+    tiles = held.join(everywhere.hint("broadcast" if few else "merge"), ["stripe", "width"]).select("q_ids", "q_data", "c_ids", "c_data", "width")
     found = tiles.mapInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

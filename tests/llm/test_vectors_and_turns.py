@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from logweave.llm import vector_search
 from logweave.llm.bit_sliced_search import top_products
 from logweave.llm.preferences import format_preferences
 from logweave.llm.vector_search import nearest
@@ -28,6 +29,17 @@ def test_nearest_equals_brute_force(spark):
     assert set(got.query_id) == set(range(0, 300, 10))
 
 
+def test_many_queries_reach_the_candidates_by_a_shuffle(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    made = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 8)))]
+    table = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    few = nearest(table, F.col("vec_id") % 4 == 0, 3).collect()
+    monkeypatch.setattr(vector_search, "SENT_BYTES", 0, raising=False)
+    many = nearest(table, F.col("vec_id") % 4 == 0, 3)
+    assert "BroadcastHashJoin" not in many._jdf.queryExecution().executedPlan().toString()
+    assert len(few) == 150 and sorted(many.collect()) == sorted(few)
+
+
 def test_shared_turns_become_the_prompt(spark):
     # Chat turns made up for the test.
     turns = [
