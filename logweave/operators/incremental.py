@@ -72,6 +72,7 @@ def write_run(rows: DataFrame, path: str, run_id: str) -> None:
         rows.withColumn(RUN, F.lit(run_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(RUN)
         .parquet(path)
     )

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+# Raw lines are written twice before a stream reads them, and take about half the space of the default codec.
+CODEC = "zstd"
 
 
 def _numeric(col: Column, is_time: bool) -> Column:
@@ -33,11 +35,11 @@ def stage_slices(df: DataFrame, order_col: str, slices: int, folder: str) -> int
     bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
-        df.withColumn(SLICE, F.lit(0)).write.mode("overwrite").partitionBy(SLICE).parquet(folder)
+        df.withColumn(SLICE, F.lit(0)).write.mode("overwrite").option("compression", CODEC).partitionBy(SLICE).parquet(folder)
         return 1
     width = max(1, -(-(hi - lo + 1) // slices))
     index = F.coalesce(F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(slices - 1)), F.lit(slices - 1))
-    df.withColumn(SLICE, index.cast("int")).write.mode("overwrite").partitionBy(SLICE).parquet(folder)
+    df.withColumn(SLICE, index.cast("int")).write.mode("overwrite").option("compression", CODEC).partitionBy(SLICE).parquet(folder)
     return slices
 
 
@@ -50,7 +52,7 @@ def deliver(spark: SparkSession, staged: str, landing: str, index: int, schema)
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return
-    rows.write.mode("append").parquet(landing)
+    rows.write.mode("append").option("compression", CODEC).parquet(landing)
 
 
 def create_empty(spark: SparkSession, schema, folder: str) -> None:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +117,12 @@ def test_log_job_survives_stops_during_every_ingest(spark, small, tmp_path):
             stream_queries.run_analysis(spark, job, name, analysis, fmt)
     stream_queries.finalize_log_stream(spark, job, analyses)
     assert_same_rows(log_job.read_report(spark, job.path("outputs")), lsql.TRAFFIC_REPORT_SQL, small)
+
+
+def test_raw_lines_are_stored_compactly(spark, small, tmp_path):
+    job, _ = stream_queries.prepare_log_job(spark, tables.access_log(spark, small), str(tmp_path / "job"), 1)
+    replay.deliver(spark, job.staged, job.landing, 0, ingest.ACCESS_LOG_SCHEMA)
+    ingest.start_dedup(spark, job.landing, str(tmp_path / "lines"), job.checkpoint("dedup"))
+    for folder in (job.staged, job.landing, str(tmp_path / "lines")):
+        files = [f for f in Path(folder).rglob("*.parquet") if pq.read_metadata(f).num_rows]
+        assert files and {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
