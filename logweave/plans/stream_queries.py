@@ -22,12 +22,13 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweave.operators import incremental
 from logweave.operators import words as word_ops
 from logweave.operators.ranking import top_k_per_group
 from logweave.plans import log_job
-from logweave.session import fresh_dir, use_utc
+from logweave.session import fresh_dir, task_per_core, use_utc
 from logweave.sources import exports, tables
 from logweave.streaming import ingest, replay, running, windows
 
@@ -80,15 +81,33 @@ def run_ingest(spark: SparkSession, job: LogStreamJob) -> None:
     ingest.start_ingest(spark, job.landing, job.path("classified"), job.checkpoint("ingest"))
 
 
-def run_analysis(spark: SparkSession, job: LogStreamJob, name: str, analysis: Analysis, fmt: str = "parquet") -> None:
-    """Run one analysis over the classified rows that are new since its last run."""
+def start_analysis(spark: SparkSession, job: LogStreamJob, name: str, analysis: Analysis, fmt: str = "parquet") -> StreamingQuery:
+    """Start one analysis over the classified rows that are new since its last run."""
     rows = analysis(windows.events(spark, job.classified, job.control))
     writer = rows.writeStream.format(fmt).option("path", job.path("outputs", name)).outputMode("append")
     if fmt == "csv":
         writer = writer.options(**exports.csv_write_options())
     elif fmt == "text":
         writer = writer.option("lineSep", "\n")
-    ingest.run_to_end(writer, job.checkpoint(name))
+    with task_per_core(spark):
+        return ingest.start(writer, job.checkpoint(name))
+
+
+def run_analysis(spark: SparkSession, job: LogStreamJob, name: str, analysis: Analysis, fmt: str = "parquet") -> None:
+    run_analyses(spark, job, {name: (analysis, fmt)})
+
+
+def run_analyses(spark: SparkSession, job: LogStreamJob, analyses: dict[str, tuple[Analysis, str]]) -> None:
+    """Run the analyses side by side and wait for all; if one fails, the others are stopped too."""
+    started = []
+    try:
+        for name, (analysis, fmt) in analyses.items():
+            started.append(start_analysis(spark, job, name, analysis, fmt))
+        for query in started:
+            query.awaitTermination()
+    finally:
+        for query in started:
+            query.stop()
 
 
 def run_log_stream(
@@ -108,8 +127,7 @@ def run_log_stream(
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
         run_ingest(spark, job)
-        for name, (analysis, fmt) in analyses.items():
-            run_analysis(spark, job, name, analysis, fmt)
+        run_analyses(spark, job, analyses)
     if finalize:
         finalize_log_stream(spark, job, analyses)
     return job
@@ -118,8 +136,7 @@ def run_log_stream(
 def finalize_log_stream(spark: SparkSession, job: LogStreamJob, analyses: dict[str, tuple[Analysis, str]]) -> None:
     """Signal the end of input and emit every window still open. A finalized job takes no more input."""
     windows.signal_end_of_input(spark, job.control)
-    for name, (analysis, fmt) in analyses.items():
-        run_analysis(spark, job, name, analysis, fmt)
+    run_analyses(spark, job, analyses)
 
 
 def _output(spark: SparkSession, job: LogStreamJob, name: str, schema) -> DataFrame:
@@ -212,7 +229,8 @@ def stream_top_hosts_per_day(
 
     def run_ranking() -> None:
         counts = windows.host_requests(windows.events(spark, job.classified, job.control), delay)
-        ingest.run_to_end(counts.writeStream.outputMode("append").foreachBatch(rank), job.checkpoint(name))
+        with task_per_core(spark):
+            ingest.run_to_end(counts.writeStream.outputMode("append").foreachBatch(rank), job.checkpoint(name))
 
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
@@ -238,7 +256,8 @@ def stream_suspicious_hosts(
     alerts = spark.readStream.schema(log_job.BURST_SCHEMA).parquet(job.path("outputs", "request_bursts"))
     hosts = alerts.select("host").dropDuplicates(["host"])
     writer = hosts.writeStream.format("parquet").option("path", job.path("outputs", "hosts")).outputMode("append")
-    ingest.run_to_end(writer, job.checkpoint("hosts"))
+    with task_per_core(spark):
+        ingest.run_to_end(writer, job.checkpoint("hosts"))
     return _output(spark, job, "hosts", hosts.schema)
 
 
@@ -333,8 +352,7 @@ def run_text_stream_analysis(
     replay.create_empty(spark, ingest.CLASSIFIED_SCHEMA, job.control)
     ingest.start_text_ingest(spark, folder, job.classified, job.checkpoint("ingest"))
     analyses = log_analysis_streams(delay)
-    for name, (analysis, fmt) in analyses.items():
-        run_analysis(spark, job, name, analysis, fmt)
+    run_analyses(spark, job, analyses)
     if not ended:
         return None
     finalize_log_stream(spark, job, analyses)

@@ -65,9 +65,14 @@ def _split(c: DataFrame) -> DataFrame:
     return c.select(*ingest.REQUEST_COLUMNS, F.when(c.error.isNotNull(), c.line).alias("line"), "error")
 
 
-def run_to_end(query_writer, checkpoint: str) -> StreamingQuery:
+def start(query_writer, checkpoint: str) -> StreamingQuery:
     """Start a stream that processes what is available now and then stops."""
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def run_to_end(query_writer, checkpoint: str) -> StreamingQuery:
+    """Start such a stream and wait until it stops."""
+    query = start(query_writer, checkpoint)
     query.awaitTermination()
     return query
 

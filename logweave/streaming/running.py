@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.session import task_per_core
 from logweave.streaming.ingest import run_to_end
 
 
@@ -25,7 +26,8 @@ def _append_updates(output: str):
 
 def start_running(totals: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Run a streaming aggregate over what is available and append its changed rows."""
-    return run_to_end(totals.writeStream.outputMode("update").foreachBatch(_append_updates(output)), checkpoint)
+    with task_per_core(totals.sparkSession):
+        return run_to_end(totals.writeStream.outputMode("update").foreachBatch(_append_updates(output)), checkpoint)
 
 
 def current_totals(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from logweave.plans import log_queries_sql as lsql
 from logweave.plans import stream_queries_sql as ssql
 from logweave.plans import word_queries_sql as wsql
 from logweave.sources import tables
-from logweave.streaming import ingest, replay
+from logweave.streaming import ingest, replay, windows
 
 NO_LATENESS = "5 days"
 BATCHES = 3
@@ -126,3 +126,17 @@ def test_raw_lines_are_stored_compactly(spark, small, tmp_path):
     for folder in (job.staged, job.landing, str(tmp_path / "lines")):
         files = [f for f in Path(folder).rglob("*.parquet") if pq.read_metadata(f).num_rows]
         assert files and {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_streams_keep_one_state_store_per_core(spark, small, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        analyses = {"days": (windows.requests_per_day, "parquet"), "errors": (windows.server_errors, "parquet")}
+        job = stream_queries.run_log_stream(spark, tables.access_log(spark, small), str(tmp_path / "job"), analyses, 1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name in analyses:
+        stores = [n for n in os.listdir(os.path.join(job.checkpoint(name), "state", "0")) if n.isdigit()]
+        assert len(stores) == spark.sparkContext.defaultParallelism
