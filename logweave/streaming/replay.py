@@ -12,18 +12,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 # Raw lines are written twice before a stream reads them, and take about half the space of the default codec.
 CODEC = "zstd"
+# A row group is read by one task. Lines that arrive together often lie in one file, and small groups spread it over all cores.
+ROW_GROUP_BYTES = 8 << 20
 
 
 def _numeric(col: Column, is_time: bool) -> Column:
     return F.unix_micros(col) if is_time else col.cast("bigint")
 
 
+def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
+    return df.write.mode(mode).option("compression", CODEC).option("parquet.block.size", ROW_GROUP_BYTES)
+
+
 def stage_slices(df: DataFrame, order_col: str, slices: int, folder: str) -> int:
     """Write ``df`` under ``folder`` cut into ``slices`` equal-width ranges of ``order_col``.
 
@@ -35,11 +41,11 @@ def stage_slices(df: DataFrame, order_col: str, slices: int, folder: str) -> int
     bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
-        df.withColumn(SLICE, F.lit(0)).write.mode("overwrite").option("compression", CODEC).partitionBy(SLICE).parquet(folder)
+        _writer(df.withColumn(SLICE, F.lit(0)), "overwrite").partitionBy(SLICE).parquet(folder)
         return 1
     width = max(1, -(-(hi - lo + 1) // slices))
     index = F.coalesce(F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(slices - 1)), F.lit(slices - 1))
-    df.withColumn(SLICE, index.cast("int")).write.mode("overwrite").option("compression", CODEC).partitionBy(SLICE).parquet(folder)
+    _writer(df.withColumn(SLICE, index.cast("int")), "overwrite").partitionBy(SLICE).parquet(folder)
     return slices
 
 
@@ -52,7 +58,7 @@ def deliver(spark: SparkSession, staged: str, landing: str, index: int, schema)
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return
-    rows.write.mode("append").option("compression", CODEC).parquet(landing)
+    _writer(rows, "append").parquet(landing)
 
 
 def create_empty(spark: SparkSession, schema, folder: str) -> None:

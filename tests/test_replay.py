@@ -1,10 +1,15 @@
-"""Moving repaired lines from the quarantine to the requests, with a stop between the two writes."""
+"""Moving repaired lines from the quarantine to the requests, with a stop between the two writes; delivering a table in slices."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.operators import incremental, ingest
+from logweave.streaming import replay
 
 GOOD = 'h - - [01/Jul/2031:12:00:00 +0000] "GET /{} HTTP/1.0" 200 5'
 
@@ -36,3 +41,15 @@ def test_a_stop_between_the_writes_does_no_harm(spark, tmp_path):
     more = spark.createDataFrame([(2, GOOD.format(2))], "line_id long, line string")
     incremental.replay_repairs(spark, more, requests, quarantine, "fix")
     assert held() == ([(i, f"s{i}") for i in (1, 2, 3, 5)], [(4, "s4")])
+
+
+def test_one_large_file_is_delivered_in_parts_for_several_tasks(spark, tmp_path):
+    texts = spark.range(0, 400_000, 1, 1).select(F.col("id").alias("text_id"), F.concat(F.sha2(F.col("id").cast("string"), 256), F.sha2(F.hex("id"), 256)).alias("text"))
+    staged, landing = str(tmp_path / "staged"), str(tmp_path / "landing")
+    replay.stage_slices(texts, "text_id", 1, staged)
+    replay.deliver(spark, staged, landing, 0, texts.schema)
+    for folder in (staged, landing):
+        files = [pq.read_metadata(f) for f in Path(folder).rglob("*.parquet")]
+        groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+        assert sum(groups) == 400_000
+        assert max(groups) <= 200_000
