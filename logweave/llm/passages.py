@@ -210,10 +210,8 @@ def similar_stretches(later: np.ndarray, first: np.ndarray, width: int, similari
     return [(int(at[np.searchsorted(at, a)]), int(at[np.searchsorted(at, b) - 1]) + 1) for a, b in runs]
 
 
-def verified(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
+def verified(pieces: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
     """(doc_id, block, first_doc_id, start, end): the words of ``later`` that ``first`` has too, around the given blocks."""
-    sides = pairs.select(F.col("later").alias("id"), F.col("later_block").alias("block")).union(pairs.select("first", "first_block"))
-    pieces = stored(fragments(docs, sides, width), "passage-fragments")
 
     def side(name: str) -> DataFrame:
         return pieces.select(F.col("id").alias(name), F.col("block").alias(f"{name}_block"), F.col("codes").alias(f"{name}_codes"))
@@ -231,9 +229,7 @@ def verified(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -
 
     columns = ["later", "later_block", "first", "later_codes", "first_codes"]
     spans = both.select(*columns).mapInPandas(judged, "doc_id long, block int, first_doc_id long, start long, end long")
-    found = stored(spans, "passage-spans")
-    discard(pieces)
-    return found
+    return stored(spans, "passage-spans")
 
 
 def touched(places: DataFrame, spans: DataFrame, how: str, width: int, similarity: float) -> DataFrame:
@@ -244,7 +240,7 @@ def touched(places: DataFrame, spans: DataFrame, how: str, width: int, similarit
     return places.join(s, same & (common >= least_shared(width, similarity)), how)
 
 
-def rare_shingles(docs: DataFrame, places: DataFrame, others: DataFrame, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+def rare_shingles(pieces: DataFrame, places: DataFrame, others: DataFrame, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
     """What a document must hold to be similar to a place: (doc_id, block, start, last, code), and (code, first, first_block, nth, holders).
 
     A similar passage lacks so few of the shingles that it has at least one of
@@ -254,7 +250,7 @@ def rare_shingles(docs: DataFrame, places: DataFrame, others: DataFrame, width:
     """
     lacking = width - least_shared(width, similarity)
     wanted = places.groupBy(F.col("doc_id").alias("id"), "block").agg(F.collect_set(F.struct("start", "last")).alias("open"))
-    pieces = stored(fragments(docs, wanted.select("id", "block").union(others.select("doc_id", "block")), width), "passage-fragments")
+    searched = wanted.select("id", "block").union(others.select("doc_id", "block"))
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -263,7 +259,7 @@ def rare_shingles(docs: DataFrame, places: DataFrame, others: DataFrame, width:
             if n:
                 yield pd.DataFrame({"id": np.repeat(batch["id"], n), "block": np.repeat(batch["block"], n), "code": np.concatenate(codes)})
 
-    codes = stored(pieces.select("id", "block", "codes").mapInPandas(listed, "id long, block int, code int"), "passage-codes")
+    codes = stored(pieces.join(searched, ["id", "block"], "left_semi").mapInPandas(listed, "id long, block int, code int"), "passage-codes")
     counts = codes.groupBy("code").agg(F.min("id").alias("lowest"), F.count("*").alias("n"))
     known = codes.join(wanted.select("id", "block"), ["id", "block"]).join(counts, "code").where("lowest < id")
     lists = known.groupBy("id", "block").agg(F.sort_array(F.collect_list(F.struct("code", "n"))).alias("known"))
@@ -296,7 +292,6 @@ def rare_shingles(docs: DataFrame, places: DataFrame, others: DataFrame, width:
     )
     holders = stored(holders, "passage-holders")
     discard(codes)
-    discard(pieces)
     return asked, holders
 
 
@@ -313,27 +308,36 @@ def shared_spans(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     found = [stored(copies.select("doc_id", "block", "first_doc_id", F.col("start").cast("long"), end), "passage-copies")]
     discard(shared)
 
-    def compared(places: DataFrame, partners: DataFrame, by: str) -> DataFrame:
-        """Verify places with the earlier partners (first, first_block) that agree in ``by``; returns the places that stay unexplained."""
-        pairs = places.join(partners, by).where("first < doc_id").select(
+    lowest = texts.groupBy("key").agg(F.min(F.struct("doc_id", "block")).alias("low"), F.max("doc_id").alias("high")).where("low.doc_id < high")
+    lowest = lowest.select("key", F.col("low.doc_id").alias("first"), F.col("low.block").alias("first_block"))
+    differing = stored(texts.join(lowest, "key"), "passage-differing")
+    discard(texts)
+    # Every comparison below is between these blocks, so the texts are read and moved once.
+    pieces = stored(fragments(docs, differing.select(F.col("doc_id").alias("id"), "block"), width), "passage-fragments")
+
+    def compared(places: DataFrame) -> DataFrame:
+        """Verify places with their earlier partners (first, first_block); adds what is found."""
+        pairs = places.where("first < doc_id").select(
             F.col("doc_id").alias("later"), F.col("block").alias("later_block"), "first", "first_block"
         )
         pairs = stored(pairs.distinct(), "passage-pairs")
-        found.append(verified(docs, pairs, width, similarity))
+        found.append(verified(pieces, pairs, width, similarity))
         discard(pairs)
-        return touched(places, found[-1], "left_anti", width, similarity)
-
-    lowest = texts.groupBy("key").agg(F.min(F.struct("doc_id", "start", "block")).alias("low")).select(
-        "key", F.col("low.doc_id").alias("first"), F.col("low.block").alias("first_block")
-    )
-    left = touched(compared(texts, lowest, "key"), found[0], "left_anti", width, similarity)
-    left = stored(left.join(lowest, "key").where("first < doc_id").select(*texts.columns), "passage-unexplained")
-    others = texts.join(left.select("key").distinct(), "key", "left_semi")
-    places, holders = rare_shingles(docs, left, others, width, similarity)
+        return found[-1]
+
+    left = differing.where("first < doc_id").drop("first", "first_block")
+    for spans in (compared(differing), found[0]):
+        left = touched(left, spans, "left_anti", width, similarity)
+    left = stored(left, "passage-unexplained")
+    others = differing.join(left.select("key").distinct(), "key", "left_semi")
+    places, holders = rare_shingles(pieces, left, others, width, similarity)
     places, below = places.join(holders.where("nth = 1").select("code", "holders"), "code"), 1
     while not (places := stored(places.where(F.col("holders") >= below), "passage-unexplained")).isEmpty():
-        places = compared(places, holders.where(F.col("nth").between(below, 8 * below - 1)).select("code", "first", "first_block"), "code")
+        partners = holders.where(F.col("nth").between(below, 8 * below - 1)).select("code", "first", "first_block")
+        places = touched(places, compared(places.join(partners, "code")), "left_anti", width, similarity)
         below *= 8
+    discard(differing)
+    discard(pieces)
     return reduce(DataFrame.union, found).select("doc_id", "first_doc_id", "start", "end")
 
 

@@ -240,6 +240,19 @@ def test_near_copy_of_the_shortest_length_with_a_changed_end(spark):
     assert (got.start_word[1], got.n_words[1]) == (1, 49) and (got.start_word[2], got.n_words[2]) == (0, 47)
 
 
+def test_texts_are_cut_once_for_all_comparisons(spark, monkeypatch):
+    """The first two texts agree in halves of the passage only, so the last one is compared in more than one round."""
+    cuts, cut = [], passages.fragments
+    monkeypatch.setattr(passages, "fragments", lambda *args: cuts.append(args) or cut(*args))
+    passage = numbered_words("p", 60)
+    halves = [*numbered_words("a", 40), *passage[:32], *numbered_words("b", 700), *passage[28:], *numbered_words("c", 40)]
+    whole = [[*numbered_words(f"d{i}x", 70), *passage, *numbered_words(f"e{i}x", 70)] for i in range(2)]
+    made = [(i, " ".join(words)) for i, words in enumerate([halves, *whole])]
+    got = rows(passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")))
+    assert got[["doc_id", "first_doc_id"]].values.tolist() == [[2, 1]]
+    assert len(cuts) == 1
+
+
 def test_long_passages_are_found_wherever_they_start(spark):
     passage = " ".join(f"p{i}" for i in range(200))
     made = [(i, " ".join([*(f"a{i}x{j}" for j in range(60 + 12 * i)), passage, *(f"b{i}x{j}" for j in range(300))])) for i in range(20)]
