@@ -233,10 +233,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) ->
     Of rows that share this doc_id one stays. Rows without a doc_id all stay.
     An empty table gives an empty result.
     """
-    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
-    firsts = stored(found.groupBy("doc_id").agg(F.count("*").alias("_rows")), "simhash-kept")
-
-    def of(some: str) -> DataFrame:
-        return docs.join(firsts.where(some).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-
-    return of("_rows = 1").union(of("_rows > 1").dropDuplicates(["doc_id"])).union(docs.where("doc_id is null"))
+    firsts = near_duplicates(docs, shingle_words, max_bits).groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("_rows"))
+    # Most documents stay, so the others are listed: a short list spares a shuffle of the texts.
+    others = stored(firsts.where("doc_id is not null and _rows <> 1"), "simhash-others")
+    several = docs.join(others.where("_rows > 1").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).union(several.dropDuplicates(["doc_id"]))

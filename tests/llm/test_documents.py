@@ -56,6 +56,20 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, text), (0, "alone"), (1, text), (3, "other words stand here")])
 
 
+def test_few_near_copies_are_dropped_without_a_shuffle_of_the_texts(spark, capsys):
+    made = spark.range(4000).select(F.col("id").alias("doc_id"), F.sha2(F.greatest("id", F.lit(1)).cast("string"), 256).alias("text"))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8000")
+    try:
+        kept = simhash.one_per_group(made)
+        kept.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == [0, *range(2, 4000)]
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_simhash_components_equal_brute_force(spark, docs):
     got = rows(simhash.near_duplicates(docs))
     text = {r.doc_id: r.text for r in docs.collect()}
