@@ -8,7 +8,8 @@ all progress is kept in checkpoints next to the outputs. Running a job's
 step again after a stop resumes from that progress.
 
 The log pipeline has two stages. Ingest dedupes and parses the delivered
-lines once into a classified Parquet table; every analysis reads that table
+lines once into a classified Parquet table, with the columns that the job's
+analyses need; every analysis reads that table
 as a stream, with its own checkpoint and output. Functions return the
 outputs read back as batch DataFrames.
 """
@@ -77,8 +78,8 @@ def prepare_log_job(spark: SparkSession, lines: DataFrame, root: str, batches: i
     return job, n
 
 
-def run_ingest(spark: SparkSession, job: LogStreamJob) -> None:
-    ingest.start_ingest(spark, job.landing, job.path("classified"), job.checkpoint("ingest"))
+def run_ingest(spark: SparkSession, job: LogStreamJob, columns: list[str] = ingest.CLASSIFIED_SCHEMA.names) -> None:
+    ingest.start_ingest(spark, job.landing, job.path("classified"), job.checkpoint("ingest"), columns=columns)
 
 
 def start_analysis(spark: SparkSession, job: LogStreamJob, name: str, analysis: Analysis, fmt: str = "parquet") -> StreamingQuery:
@@ -117,16 +118,18 @@ def run_log_stream(
     analyses: dict[str, tuple[Analysis, str]],
     batches: int = DEFAULT_BATCHES,
     finalize: bool = False,
+    columns: list[str] = ingest.CLASSIFIED_SCHEMA.names,
 ) -> LogStreamJob:
     """Deliver the lines slice by slice, ingesting and analysing after each delivery.
 
+    The analyses read no other ``columns`` of the classified rows.
     With ``finalize`` the end of input is signalled afterwards and every
     analysis runs once more, emitting the windows that were still open.
     """
     job, n = prepare_log_job(spark, lines, root, batches)
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
-        run_ingest(spark, job)
+        run_ingest(spark, job, columns)
         run_analyses(spark, job, analyses)
     if finalize:
         finalize_log_stream(spark, job, analyses)
@@ -150,7 +153,7 @@ def _schema_of(spark: SparkSession, job: LogStreamJob, analysis: Analysis):
 
 def _single(spark, root, name, analysis, batches, finalize=False) -> DataFrame:
     job = run_log_stream(
-        spark, tables.access_log(spark, root), fresh_dir(spark, name), {name: (analysis, "parquet")}, batches, finalize
+        spark, tables.access_log(spark, root), fresh_dir(spark, name), {name: (analysis, "parquet")}, batches, finalize, windows.COLUMNS
     )
     return _output(spark, job, name, _schema_of(spark, job, analysis))
 
@@ -234,7 +237,7 @@ def stream_top_hosts_per_day(
 
     for index in range(n):
         replay.deliver(spark, job.staged, job.landing, index, ingest.ACCESS_LOG_SCHEMA)
-        run_ingest(spark, job)
+        run_ingest(spark, job, windows.COLUMNS)
         run_ranking()
     windows.signal_end_of_input(spark, job.control)
     run_ranking()
@@ -335,7 +338,8 @@ def run_stream_log_analysis(
     spark: SparkSession, lines: DataFrame, root: str, delay: str = windows.DEFAULT_DELAY, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """The log job as streams: five outputs under ``root/outputs``, finalized, and the report."""
-    job = run_log_stream(spark, lines, root, log_analysis_streams(delay), batches, finalize=True)
+    columns = [*windows.COLUMNS, "server", "line"]
+    job = run_log_stream(spark, lines, root, log_analysis_streams(delay), batches, True, columns)
     return log_job.read_report(spark, job.path("outputs"))
 
 

@@ -4,7 +4,8 @@ Lines arrive in any order, and a shipper that restarts delivers some again. A
 micro-batch leaves out the ``line_id``s that earlier ones have written. As ids
 grow with arrival, it only looks at the stored ids between its own smallest and
 largest one, so a line counts once however late it or its copy arrives, and
-nothing has to be remembered or dropped.
+nothing has to be remembered or dropped. One shuffle by ``line_id`` brings copies
+together, both those of the micro-batch and the stored ones.
 
 Every micro-batch writes its own partition of the output, which appears as a
 whole. One that was stopped midway is run again from the saved progress, and if its
@@ -83,7 +84,7 @@ def _start_adding(
     """Write ``of`` the newly delivered lines to ``output``, without the line_ids that it already holds."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark, rows, run = batch.sparkSession, of(batch).distinct(), f"{batch_id:09d}"
+        spark, rows, run = batch.sparkSession, of(batch).repartition("line_id").distinct(), f"{batch_id:09d}"
         if not incremental.has_run(spark, output, rows.schema, run):
             incremental.write_run(incremental.not_yet_added(spark, rows, batch, [(output, rows.schema)], run), output, run)
         written()
@@ -91,12 +92,20 @@ def _start_adding(
     return run_to_end(read_landing(spark, landing).writeStream.foreachBatch(add), checkpoint)
 
 
-def start_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str, written: Callable[[], None] = lambda: None) -> StreamingQuery:
+def start_ingest(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    written: Callable[[], None] = lambda: None,
+    columns: list[str] = CLASSIFIED_SCHEMA.names,
+) -> StreamingQuery:
     """Classify everything newly delivered to ``landing`` into the Parquet table at ``output``.
 
+    Only ``columns`` are parsed and written, ``line_id`` among them; ``read_classified`` gives the others as null.
     ``written`` is called whenever a micro-batch has written its rows and not yet saved its progress.
     """
-    return _start_adding(spark, landing, output, checkpoint, lambda lines: _split(ingest.classify(lines)), written)
+    return _start_adding(spark, landing, output, checkpoint, lambda lines: _split(ingest.classify(lines)).select(*columns), written)
 
 
 def start_text_ingest(spark: SparkSession, folder: str, output: str, checkpoint: str) -> StreamingQuery:

@@ -32,6 +32,8 @@ from logweave.streaming.ingest import CLASSIFIED_SCHEMA, read_classified
 # Event time of the end-of-input marker: later than any real request.
 END_OF_INPUT = dt.datetime(2999, 1, 1)
 DEFAULT_DELAY = "0 seconds"
+# All that the windowed analyses read of a classified row, and the id that tells copies.
+COLUMNS = ["line_id", "host", "ts", "status", "error"]
 
 
 def events(spark: SparkSession, classified: str, control: str) -> DataFrame:

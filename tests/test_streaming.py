@@ -140,3 +140,11 @@ def test_streams_keep_one_state_store_per_core(spark, small, tmp_path):
     for name in analyses:
         stores = [n for n in os.listdir(os.path.join(job.checkpoint(name), "state", "0")) if n.isdigit()]
         assert len(stores) == spark.sparkContext.defaultParallelism
+
+
+def test_windowed_analyses_parse_only_what_they_read(spark, sf, monkeypatch, tmp_path):
+    root = str(tmp_path / "job")
+    monkeypatch.setattr(stream_queries, "fresh_dir", lambda spark, name: root)
+    assert stream_queries.stream_status_counts_per_day(spark, sf, batches=1).count()
+    stored = spark.read.parquet(f"{root}/classified").columns
+    assert sorted(stored) == sorted(["run", "line_id", "host", "ts", "status", "error"])
