@@ -255,6 +255,7 @@ def stream_suspicious_hosts(
         fresh_dir(spark, name),
         {"request_bursts": (lambda rows: windows.request_bursts(rows, delay), "parquet")},
         batches,
+        columns=windows.COLUMNS,
     )
     alerts = spark.readStream.schema(log_job.BURST_SCHEMA).parquet(job.path("outputs", "request_bursts"))
     hosts = alerts.select("host").dropDuplicates(["host"])
