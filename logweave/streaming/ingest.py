@@ -30,7 +30,9 @@ from pyspark.sql.types import (
 )
 
 from logweave.operators import incremental, ingest
+from logweave.session import small_reads
 from logweave.sources import tables
+from logweave.streaming.replay import ROW_GROUP_BYTES
 
 ACCESS_LOG_SCHEMA = StructType(
     [
@@ -89,7 +91,8 @@ def _start_adding(
             incremental.write_run(incremental.not_yet_added(spark, rows, batch, [(output, rows.schema)], run), output, run)
         written()
 
-    return run_to_end(read_landing(spark, landing).writeStream.foreachBatch(add), checkpoint)
+    with small_reads(spark, ROW_GROUP_BYTES):
+        return run_to_end(read_landing(spark, landing).writeStream.foreachBatch(add), checkpoint)
 
 
 def start_ingest(

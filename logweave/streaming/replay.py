@@ -19,7 +19,8 @@ SLICE = "_slice"
 # Raw lines are written twice before a stream reads them, and take about half the space of the default codec.
 CODEC = "zstd"
 # A row group is read by one task. Lines that arrive together often lie in one file, and small groups spread it over all cores.
-ROW_GROUP_BYTES = 8 << 20
+# It counts compressed text, of which this much already holds some 100,000 lines.
+ROW_GROUP_BYTES = 2 << 20
 
 
 def _numeric(col: Column, is_time: bool) -> Column:

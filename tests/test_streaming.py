@@ -148,3 +148,23 @@ def test_windowed_analyses_parse_only_what_they_read(spark, sf, monkeypatch, tmp
     assert stream_queries.stream_status_counts_per_day(spark, sf, batches=1).count()
     stored = spark.read.parquet(f"{root}/classified").columns
     assert sorted(stored) == sorted(["run", "line_id", "host", "ts", "status", "error"])
+
+
+def test_one_delivered_file_is_parsed_by_several_tasks(spark, monkeypatch, tmp_path):
+    """Lines made up for the test; their paths are digests, which hardly compress."""
+    path = F.sha2(F.col("id").cast("string"), 512)
+    line = F.concat(F.lit('h - - [01/Jul/2031:12:00:00 +0000] "GET /'), path, F.lit(' HTTP/1.0" 200 5'))
+    columns = [F.col("id").alias("line_id"), F.lit("s").alias("server"), F.lit("f").alias("log_file"), line.alias("line")]
+    lines = spark.range(0, 200_000, 1, 1).select(*columns, F.timestamp_seconds("id").alias("collected_at"))
+    job, _ = stream_queries.prepare_log_job(spark, lines, str(tmp_path / "job"), 1)
+    replay.deliver(spark, job.staged, job.landing, 0, ingest.ACCESS_LOG_SCHEMA)
+    tasks, classify = [], ingest.ingest.classify
+
+    def counted(batch):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+        return classify(batch)
+
+    monkeypatch.setattr(ingest.ingest, "classify", counted)
+    stream_queries.run_ingest(spark, job, windows.COLUMNS)
+    assert len(tasks) == 1 and tasks[0] >= 4
+    assert spark.read.parquet(job.classified).count() == 200_000
